@@ -68,3 +68,51 @@ def extreme_record(df: DataFrame, keys: Sequence[str], metric: Column | str, pay
     ordering = F.struct((-m if largest else m).alias("_m"), *[c.alias(f"_t{i}") for i, c in enumerate(_cols(tie_break))])
     picked = F.min_by(F.struct(*[F.col(c) for c in payload]), ordering)
     return df.filter(m.isNotNull()).groupBy(*keys).agg(picked.alias("_pick")).select(*keys, "_pick.*")
+
+
+def _local_skyline(values) -> list[int]:
+    """Indices of rows no other row dominates (>= everywhere and > somewhere), by a sorted sweep."""
+    import numpy as np
+
+    order = np.lexsort(values.T[::-1])[::-1]
+    order = order[np.argsort(-values[order].sum(axis=1), kind="stable")]
+    kept: list[int] = []
+    for i in order:
+        v = values[i]
+        if kept:
+            k = values[kept]
+            if np.any(np.all(k >= v, axis=1) & np.any(k > v, axis=1)):
+                continue
+        kept.append(int(i))
+    return kept
+
+
+def skyline(df: DataFrame, id_col: str, metrics: Sequence[str]) -> DataFrame:
+    """Rows not dominated by any other row on ``metrics`` (larger is better).
+
+    Each task keeps only its local skyline (vectorised in pandas); the survivors are merged
+    level by level over a quarter as many tasks each time, so no task ever receives more than the
+    skylines of four tasks of the level below, and the last level yields the exact skyline.
+    """
+    import numpy as np
+    import pandas as pd
+
+    schema = df.select(id_col, *metrics).schema
+
+    def local(batches):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if len(pdf) == 0:
+            return
+        keep = _local_skyline(pdf[list(metrics)].to_numpy(dtype=np.float64))
+        yield pdf.iloc[sorted(keep)]
+
+    current = df.select(id_col, *metrics)
+    parts = max(1, current.rdd.getNumPartitions())
+    current = current.mapInPandas(local, schema).checkpoint()
+    while parts > 1:
+        parts = max(1, parts // 4)
+        current = current.coalesce(parts).mapInPandas(local, schema).checkpoint()
+    return current

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera import session
 from tessera.functions.hashing import composite_key, uniform
-from tessera.operators import grouping, ordering, stats
+from tessera.operators import graph, grouping, models, ordering, stats
 from tessera.sources.tables import read_table, stored
 
 COUNTING = ["G", "PA", "AB", "HBP", "SH", "BB", "H", "h1B", "h2B", "h3B", "HR", "R", "RBI"]
@@ -526,3 +527,57 @@ def bootstrap_mean_ops(spark: SparkSession, data_dir: str, replicates: int = 200
         F.stddev_samp("m").alias("boot_se"),
         F.percentile("m", 0.025).alias("boot_lo"), F.percentile("m", 0.975).alias("boot_hi"))
     return exact.join(spread, "decade", "left").select("decade", "n", "mean", "boot_se", "boot_lo", "boot_hi")
+
+
+# --------------------------------------------------------------------------- storage formats
+
+CAREER_JSON_SCHEMA = ("player_id string, n_seasons bigint, HR bigint, "
+                      "seasons array<struct<year_id:int,PA:bigint,H:bigint,HR:bigint>>")
+
+
+def careers_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested career records written as JSON lines and read back with an explicit schema."""
+    lines = season_lines(_batting(spark, data_dir))
+    records = lines.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("n_seasons"), F.sum("HR").alias("HR"),
+        F.array_sort(F.collect_list(F.struct("year_id", "PA", "H", "HR"))).alias("seasons"))
+    path = session.work_path(spark, "careers_json")
+    records.write.json(path)
+    return spark.read.schema(CAREER_JSON_SCHEMA).json(path)
+
+
+def people_uniform_chunks(spark: SparkSession, data_dir: str, chunk_rows: int = 1000) -> DataFrame:
+    """Biographies numbered in id order and written as one folder per chunk of ``chunk_rows``."""
+    ids = read_table(spark, data_dir, "people", "player_id")
+    numbered = ordering.number_rows(ids, [F.col("player_id")]).withColumn(
+        "chunk", F.floor((F.col("row_no") - 1) / chunk_rows).cast("bigint"))
+    path = session.work_path(spark, "people_chunks")
+    numbered.repartition("chunk").write.partitionBy("chunk").parquet(path)
+    return spark.read.parquet(path).select("player_id", F.col("row_no").cast("bigint"), F.col("chunk").cast("bigint"))
+
+
+# --------------------------------------------------------------------------- graphs, skylines, clusters
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _batting(spark, data_dir)
+    pairs = (teammate_pair_rows(b).select(F.col("player_a").alias("a"), F.col("player_b").alias("b")).distinct())
+    nodes = b.select(F.col("player_id").alias("node")).distinct()
+    comp = graph.connected_components(nodes, pairs, "node")
+    size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(size, "component").select(F.col("node").alias("player_id"), "component", "component_size")
+
+
+def career_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = career_totals(_batting(spark, data_dir)).select(
+        "player_id", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in ("HR", "H", "BB")])
+    return ordering.skyline(c, "player_id", ["HR", "H", "BB"])
+
+
+def cluster_player_careers(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 42) -> DataFrame:
+    """k-means over standardised career rates of established hitters."""
+    c = career_totals(_batting(spark, data_dir)).filter(F.col("PA") >= 1000).select(
+        "player_id", "OBP", "SLG", (F.col("BB") / F.col("PA")).alias("bb_rate"),
+        (F.col("HR") / F.col("PA")).alias("hr_rate"))
+    feats = ["OBP", "SLG", "bb_rate", "hr_rate"]
+    c = c.dropna(subset=feats)
+    return models.kmeans_clusters(c, "player_id", feats, k, seed, standardize=True)
