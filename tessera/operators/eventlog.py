@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other (a null actor is still one actor)."""
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def sessionize(events: DataFrame, actor: str, ts: str, gap_seconds: int, order: Sequence[str] = (),
                bucket_seconds: int = 3600) -> DataFrame:
     """Tag every event with the start time of its visit (``visit_start``).
@@ -29,7 +36,7 @@ def sessionize(events: DataFrame, actor: str, ts: str, gap_seconds: int, order:
     prev_bucket = per_bucket.select(*keys, F.lag("_bmax").over(by_actor).alias("_prev_bmax"))
 
     w = Window.partitionBy(*keys).orderBy(t, *[F.col(c) for c in order])
-    flagged = (rows.join(prev_bucket, keys)
+    flagged = (join_null_safe(rows, prev_bucket, keys)
                .withColumn("_prev", F.coalesce(F.lag(t).over(w), F.col("_prev_bmax")))
                .withColumn("_new", F.col("_prev").isNull()
                            | (F.col(ts) > F.col("_prev") + F.make_dt_interval(secs=F.lit(gap_seconds))))
@@ -39,7 +46,7 @@ def sessionize(events: DataFrame, actor: str, ts: str, gap_seconds: int, order:
     last_break = flagged.groupBy(*keys).agg(F.max(F.when(F.col("_new"), t)).alias("_blast"))
     carried = last_break.select(*keys, F.last("_blast", ignorenulls=True).over(
         by_actor.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    return (flagged.join(carried, keys)
+    return (join_null_safe(flagged, carried, keys)
             .withColumn("visit_start", F.coalesce("_local_start", "_carry"))
             .drop("_bucket", "_prev_bmax", "_prev", "_new", "_local_start", "_carry"))
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.eventlog import join_null_safe
+
 
 def asof_join(left: DataFrame, right: DataFrame, by: str, ts: str, left_id: str, right_id: str,
               payload: Sequence[str], bucket_seconds: int = 86400, out: str = "match") -> DataFrame:
@@ -31,7 +33,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, ts: str, left_id: str,
         Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
     w = Window.partitionBy(*keys).orderBy(ts, "_kind", F.col("_r.id")).rowsBetween(Window.unboundedPreceding, 0)
     matched = (u.withColumn("_local", F.last("_r", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
-               .join(carried, keys).select("_lid", F.coalesce("_local", "_carry").alias(out)))
+               .transform(lambda df: join_null_safe(df, carried, keys))
+               .select("_lid", F.coalesce("_local", "_carry").alias(out)))
     return left.join(matched.withColumnRenamed("_lid", left_id), left_id, "left")
 
 

@@ -254,53 +254,65 @@ def ip_number(ip: F.Column) -> F.Column:
     return F.when(ip.rlike(pattern), value)
 
 
-def block_prefixes(blocks: DataFrame, prefix_bits: int = 8) -> DataFrame:
-    """Fill holes between consecutive ranges and cut every range at ``2**prefix_bits`` boundaries.
+def cut_at_prefixes(ranges: DataFrame, prefix_len: int) -> DataFrame:
+    """Cut inclusive [beg_ip, end_ip] ranges where they cross a multiple of 2**(32 - prefix_len);
+    every piece lies inside one prefix = address >> (32 - prefix_len)."""
+    shift = 32 - prefix_len
+    width = 1 << shift
+    pieces = ranges.select("beg_ip", "end_ip", "location_id",
+                           F.explode(F.sequence(F.shiftright("beg_ip", shift), F.shiftright("end_ip", shift)))
+                           .alias("prefix"))
+    return pieces.select("prefix",
+                         F.greatest(F.col("beg_ip"), F.col("prefix") * width).alias("beg_ip"),
+                         F.least(F.col("end_ip"), F.col("prefix") * width + (width - 1)).alias("end_ip"),
+                         "location_id")
+
+
+def block_prefixes(blocks: DataFrame, prefix_len: int = 24) -> DataFrame:
+    """Fill holes between consecutive ranges and cut every range at prefix boundaries.
 
     Consecutive ranges are paired by a global row number (range partitioning and per-partition
     offsets, not a single-task window) and an equality join on ``row_no + 1``.
     """
-    width = 1 << prefix_bits
     numbered = ordering.number_rows(blocks.select("beg_ip", "end_ip", "location_id"), [F.col("beg_ip")])
     nxt = numbered.select((F.col("row_no") - 1).alias("row_no"), F.col("beg_ip").alias("_next_beg"))
     holes = (numbered.join(nxt, "row_no")
              .filter(F.col("end_ip") + 1 < F.col("_next_beg"))
              .select((F.col("end_ip") + 1).alias("beg_ip"), (F.col("_next_beg") - 1).alias("end_ip"),
                      F.lit(None).cast("int").alias("location_id")))
-    ranges = numbered.select("beg_ip", "end_ip", "location_id").unionByName(holes)
-    pieces = ranges.select("beg_ip", "end_ip", "location_id",
-                           F.explode(F.sequence(F.shiftright("beg_ip", prefix_bits),
-                                                F.shiftright("end_ip", prefix_bits))).alias("prefix"))
-    return pieces.select("prefix",
-                         F.greatest(F.col("beg_ip"), F.col("prefix") * width).alias("beg_ip"),
-                         F.least(F.col("end_ip"), F.col("prefix") * width + (width - 1)).alias("end_ip"),
-                         "location_id")
+    return cut_at_prefixes(numbered.select("beg_ip", "end_ip", "location_id").unionByName(holes), prefix_len)
 
 
 def ip_block_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_prefixes(read_table(spark, data_dir, "ip_blocks"))
 
 
-def locate(df: DataFrame, ip_col: str, pieces: DataFrame, prefix_bits: int = 8) -> DataFrame:
-    """Left range join of addresses to prefix pieces: an equality join on the prefix plus a
-    ``between`` test, so no request is compared with ranges outside its own prefix."""
-    d = df.withColumn("ip_num", ip_number(F.col(ip_col))).withColumn("_prefix", F.shiftright("ip_num", prefix_bits))
-    p = pieces.filter(F.col("location_id").isNotNull()).select(
-        F.col("prefix").alias("_prefix"), F.col("beg_ip").alias("_b"), F.col("end_ip").alias("_e"), "location_id")
+LOOKUP_PREFIX_LEN = 16
+
+
+def locate(df: DataFrame, ip_col: str, blocks: DataFrame, prefix_len: int = LOOKUP_PREFIX_LEN) -> DataFrame:
+    """Left range join of addresses to address ranges: ranges are cut at /``prefix_len``
+    boundaries, then joined on equality of the prefix plus a ``between`` test, so an address is
+    compared only with the few ranges inside its own prefix.  Holes simply find no range."""
+    shift = 32 - prefix_len
+    pieces = cut_at_prefixes(blocks.select("beg_ip", "end_ip", "location_id"), prefix_len)
+    d = df.withColumn("ip_num", ip_number(F.col(ip_col))).withColumn("_prefix", F.shiftright("ip_num", shift))
+    p = pieces.select(F.col("prefix").alias("_prefix"), F.col("beg_ip").alias("_b"), F.col("end_ip").alias("_e"),
+                      "location_id")
     cond = (d["_prefix"] == p["_prefix"]) & (d["ip_num"] >= p["_b"]) & (d["ip_num"] <= p["_e"])
-    return d.join(p, cond, "left").drop("_prefix", "_b", "_e").drop(p["_prefix"])
+    return d.join(p, cond, "left").drop("_b", "_e").drop(p["_prefix"]).drop("_prefix")
 
 
 def geolocate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    pieces = ip_block_prefixes(spark, data_dir)
+    blocks = read_table(spark, data_dir, "ip_blocks")
     r = requests(spark, data_dir).select("log_file", "line_no", "ip_address")
-    return locate(r, "ip_address", pieces).select("log_file", "line_no", "ip_address", "ip_num", "location_id")
+    return locate(r, "ip_address", blocks).select("log_file", "line_no", "ip_address", "ip_num", "location_id")
 
 
 def visits_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     v = visits(spark, data_dir).select("ip_address", "n_pages", "duration_s")
     # locate each distinct address once rather than every visit
-    ips = locate(v.select("ip_address").distinct(), "ip_address", ip_block_prefixes(spark, data_dir))
+    ips = locate(v.select("ip_address").distinct(), "ip_address", read_table(spark, data_dir, "ip_blocks"))
     j = v.join(ips.select("ip_address", "location_id"), "ip_address", "left")
     return j.groupBy("location_id").agg(F.count(F.lit(1)).alias("n_visits"),
                                         F.count_distinct("ip_address").alias("n_visitors"),
