@@ -323,3 +323,14 @@ def pig_latin(title: F.Column) -> F.Column:
 def pig_latin_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _articles(spark, data_dir, "page_id", "title")
     return a.select("page_id", "title", pig_latin(F.col("title")).alias("rewritten"))
+
+
+def article_additive_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
+    """Add ``alpha`` to every vocabulary term of every article and renormalise:
+    p = (n + alpha) / (doc_usages + alpha * V) for seen terms, and each unseen term gets
+    p_unseen = alpha / (doc_usages + alpha * V); no dense article x vocabulary matrix is formed."""
+    b = bags(spark, data_dir)
+    vocab = b.select(F.count_distinct("term")).scalar()
+    denom = F.col("doc_usages") + F.lit(alpha * vocab)
+    return b.select("page_id", "term", "n", ((F.col("n") + alpha) / denom).alias("p"),
+                    (F.lit(alpha) / denom).alias("p_unseen"), F.lit(vocab).cast("bigint").alias("vocabulary"))

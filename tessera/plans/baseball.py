@@ -388,8 +388,8 @@ def player_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     birth = F.try_make_timestamp(years=F.col("birth_year"), months=F.coalesce("birth_month", F.lit(1)),
                                  days=F.coalesce("birth_day", F.lit(1)), hours=F.lit(0), mins=F.lit(0),
                                  secs=F.lit(0)).cast("date")
-    debut = F.try_to_date(F.col("beg_date"), F.lit("yyyy-MM-dd"))
-    final = F.try_to_date(F.col("end_date"), F.lit("yyyy-MM-dd"))
+    debut = F.try_to_date(F.col("beg_date"), "yyyy-MM-dd")
+    final = F.try_to_date(F.col("end_date"), "yyyy-MM-dd")
     return p.select(
         "player_id", birth.alias("birth_date"),
         (F.col("birth_month").isNotNull() & F.col("birth_day").isNotNull()).alias("birth_date_exact"),
@@ -581,3 +581,28 @@ def cluster_player_careers(spark: SparkSession, data_dir: str, k: int = 6, seed:
     feats = ["OBP", "SLG", "bb_rate", "hr_rate"]
     c = c.dropna(subset=feats)
     return models.kmeans_clusters(c, "player_id", feats, k, seed, standardize=True)
+
+
+def ops_weighted_moments_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plate-appearance-weighted mean and variance of qualified OPS per decade, merged from stored
+    per-season partial summaries (weight, weighted mean, weighted squared deviations) without
+    re-reading the season lines: pooled within-season plus between-season deviations."""
+    v = _qualified_ops(_batting(spark, data_dir)).select("decade", "year_id", F.col("PA").cast("double").alias("wt"),
+                                                         F.col("OPS").alias("x"))
+    parts = v.groupBy("decade", "year_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("wt").alias("W"), (F.sum(F.col("wt") * F.col("x")) / F.sum("wt")).alias("M"))
+    parts = (v.join(parts, ["decade", "year_id"]).groupBy("decade", "year_id", "n", "W", "M")
+             .agg(F.sum(F.col("wt") * (F.col("x") - F.col("M")) ** 2).alias("S")))
+    stored_parts = stored(parts, spark, "ops_season_partials")
+    return merge_weighted_moments(stored_parts, ["decade"])
+
+
+def merge_weighted_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine partial (n, W, M, S) summaries: W = sum W_p, M = sum W_p M_p / W,
+    S = sum S_p + sum W_p (M_p - M)^2, variance S / W."""
+    tot = parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("W").alias("weight"),
+                                   (F.sum(F.col("W") * F.col("M")) / F.sum("W")).alias("w_mean"),
+                                   F.count(F.lit(1)).alias("n_parts"))
+    s = (parts.join(tot.select(*keys, "w_mean"), keys).groupBy(*keys)
+         .agg((F.sum("S") + F.sum(F.col("W") * (F.col("M") - F.col("w_mean")) ** 2)).alias("_S")))
+    return tot.join(s, keys).select(*keys, "n", "n_parts", "weight", "w_mean", (F.col("_S") / F.col("weight")).alias("w_var"))

@@ -280,39 +280,119 @@ def team_season_enclosing_tile(spark: SparkSession, data_dir: str, zoom: int = 1
 
 
 def park_spanning_tree(spark: SparkSession, data_dir: str, start_radius_m: float = 250_000.0) -> DataFrame:
-    """Minimum spanning tree of located parks by great-circle distance (Boruvka rounds).
+    """Minimum spanning tree of located parks by great-circle distance.
 
-    Candidate edges are the pairs within a radius that grows until they connect every park: once
-    the candidate graph is connected, every edge of the unique minimum spanning tree is in it, so
-    no all-pairs product is ever formed.
+    Candidate edges are the pairs within a radius; the minimum spanning forest of the candidates is
+    the minimum spanning tree of all parks as soon as it spans every park (all tree edges are then
+    no longer than the radius), otherwise the radius doubles.  No all-pairs product is formed.
     """
-    parks = _located_parks(spark, data_dir)
+    parks = _located_parks(spark, data_dir).checkpoint()
     nodes = parks.select(F.col("park_id").alias("node"))
+    n_nodes = nodes.count()
     radius = start_radius_m
     while True:
         cand = spatial.distance_join(parks.select("park_id", F.col("s_lng").alias("lng"), F.col("s_lat").alias("lat")),
                                      parks.select(F.col("park_id").alias("other"), "s_lng", "s_lat"), radius)
         cand = cand.filter(F.col("park_id") < F.col("other")).select(
-            F.col("park_id").alias("a"), F.col("other").alias("b"), "distance_m").checkpoint()
-        comps = graph.connected_components(nodes, cand, "node")
-        if comps.select("component").distinct().count() <= 1 or radius > 2.1e7:
+            F.col("park_id").alias("a"), F.col("other").alias("b"), F.col("distance_m").alias("w")).checkpoint()
+        tree = graph.minimum_spanning_forest(nodes, cand)
+        if tree.count() >= n_nodes - 1 or radius > 2.1e7:
             break
         radius *= 2
-    # Boruvka: each component takes its lightest outgoing edge; order by (distance, a, b)
-    label = nodes.select("node", F.col("node").alias("component"))
-    tree = None
-    for _ in range(64):
-        la = label.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-        lb = label.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-        e = cand.join(la, "a").join(lb, "b").filter(F.col("ca") != F.col("cb"))
-        if e.isEmpty():
-            break
-        sides = e.select(F.col("ca").alias("c"), "a", "b", "distance_m").unionByName(
-            e.select(F.col("cb").alias("c"), "a", "b", "distance_m"))
-        chosen = (sides.groupBy("c").agg(F.min(F.struct("distance_m", "a", "b")).alias("_e"))
-                  .select("_e.a", "_e.b", "_e.distance_m").distinct()).checkpoint()
-        tree = chosen if tree is None else tree.unionByName(chosen).distinct().checkpoint()
-        label = graph.connected_components(nodes, tree, "node").checkpoint()
-    if tree is None:
-        return spark.createDataFrame([], "park_a string, park_b string, distance_m double")
-    return tree.select(F.col("a").alias("park_a"), F.col("b").alias("park_b"), "distance_m")
+    return tree.select(F.col("a").alias("park_a"), F.col("b").alias("park_b"), F.col("w").alias("distance_m"))
+
+
+# --------------------------------------------------------------------------- hulls, smoothing, overlaps
+
+def _hull(points):
+    """Convex hull vertices (counter-clockwise, monotone chain) of (x, y) pairs."""
+    pts = sorted(set(points))
+    if len(pts) <= 2:
+        return pts
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+    lower, upper = [], []
+    for p in pts:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
+            lower.pop()
+        lower.append(p)
+    for p in reversed(pts):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
+            upper.pop()
+        upper.append(p)
+    return lower[:-1] + upper[:-1]
+
+
+def group_hulls(points: DataFrame, key: str, x: str, y: str, salts: int = 16) -> DataFrame:
+    """Convex hull per group: each (group, salt) sub-group keeps only its own hull vertices, and the
+    hull of those vertices is the group's hull, so a large group never reaches one task whole."""
+    import pandas as pd
+
+    schema = f"{key} string, {x} double, {y} double"
+
+    def hull_points(pdf: pd.DataFrame) -> pd.DataFrame:
+        h = _hull(list(zip(pdf[x].tolist(), pdf[y].tolist())))
+        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(h), x: [p[0] for p in h], y: [p[1] for p in h]})
+
+    salted = points.select(F.col(key).cast("string").alias(key), F.col(x).cast("double").alias(x),
+                           F.col(y).cast("double").alias(y)).withColumn(
+        "_salt", F.pmod(F.xxhash64(x, y), F.lit(salts)))
+    partial = salted.groupBy(key, "_salt").applyInPandas(lambda pdf: hull_points(pdf.drop(columns="_salt")), schema)
+    return partial.groupBy(key).applyInPandas(hull_points, schema)
+
+
+def sighting_state_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convex hull of located sightings per state, with vertex count and planar area in square degrees."""
+    s = located(spark, data_dir).filter(F.col("state").isNotNull())
+    counts = s.groupBy("state").agg(F.count(F.lit(1)).alias("n_sightings"))
+    verts = group_hulls(s, "state", "lng", "lat")
+    ordered = verts.groupBy("state").agg(F.collect_list(F.struct("lng", "lat")).alias("_v"))
+    cx = F.aggregate(F.col("_v"), F.lit(0.0), lambda a, p: a + p["lng"]) / F.size("_v")
+    cy = F.aggregate(F.col("_v"), F.lit(0.0), lambda a, p: a + p["lat"]) / F.size("_v")
+    by_angle = F.array_sort(F.transform("_v", lambda p: F.struct(
+        F.atan2(p["lat"] - F.col("_cy"), p["lng"] - F.col("_cx")).alias("a"), p["lng"].alias("lng"), p["lat"].alias("lat"))))
+    hull = (ordered.withColumn("_cx", cx).withColumn("_cy", cy).withColumn("hull", by_angle)
+            .withColumn("hull", F.transform("hull", lambda p: F.struct(p["lng"].alias("lng"), p["lat"].alias("lat")))))
+    n = F.size("hull")
+    shoelace = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0.0), lambda a, i: a + (
+        F.element_at("hull", i + 1)["lng"] * F.element_at("hull", F.pmod(i + 1, n) + 1)["lat"]
+        - F.element_at("hull", F.pmod(i + 1, n) + 1)["lng"] * F.element_at("hull", i + 1)["lat"]))
+    return (hull.join(counts, "state").select("state", "n_sightings", n.cast("bigint").alias("n_vertices"),
+                                             (F.abs(shoelace) / 2).alias("area_deg2"), "hull"))
+
+
+# kernel weights of a cell and its eight neighbours (centre 4, edges 2, corners 1), normalised to 1
+SMOOTHING_KERNEL = {(0, 0): 4, (-1, 0): 2, (1, 0): 2, (0, -1): 2, (0, 1): 2, (-1, -1): 1, (-1, 1): 1, (1, -1): 1,
+                    (1, 1): 1}
+
+
+def sighting_grid_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-degree counts spread over each cell's 3x3 block by the kernel; the total is conserved."""
+    cells = sighting_grid_density(spark, data_dir)
+    total_w = float(sum(SMOOTHING_KERNEL.values()))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(w / total_w).alias("w"))
+                        for (dx, dy), w in SMOOTHING_KERNEL.items()])
+    spread = cells.select("cell_lng", "cell_lat", "n_sightings", F.explode(offsets).alias("o"))
+    return (spread.groupBy((F.col("cell_lng") + F.col("o.dx")).alias("cell_lng"),
+                           (F.col("cell_lat") + F.col("o.dy")).alias("cell_lat"))
+            .agg(F.sum(F.col("n_sightings") * F.col("o.w")).alias("smoothed")))
+
+
+def overlapping_park_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of parks of one city whose active periods overlap, by an interval join bucketed on the
+    year: both sides are exploded to the years they cover, and a pair is kept only in the bucket of
+    its later start, so each overlapping pair is found once without comparing every pair of the city."""
+    p = park_periods(spark, data_dir)
+    yr = p.select("park_id", "city", "state_id", "beg", "end", F.explode(F.sequence(F.year("beg"), F.year("end"))).alias("y"))
+    a = yr.select(*[F.col(c).alias(f"a_{c}") for c in ("park_id", "city", "state_id", "beg", "end", "y")])
+    b = yr.select(*[F.col(c).alias(f"b_{c}") for c in ("park_id", "city", "state_id", "beg", "end", "y")])
+    j = a.join(b, (F.col("a_city") == F.col("b_city")) & F.col("a_state_id").eqNullSafe(F.col("b_state_id"))
+               & (F.col("a_y") == F.col("b_y")) & (F.col("a_park_id") < F.col("b_park_id")))
+    later = F.greatest("a_beg", "b_beg")
+    j = j.filter((F.col("a_beg") <= F.col("b_end")) & (F.col("b_beg") <= F.col("a_end")) & (F.year(later) == F.col("a_y")))
+    return j.select(F.col("a_city").alias("city"), F.col("a_state_id").alias("state_id"),
+                    F.col("a_park_id").alias("park_a"), F.col("b_park_id").alias("park_b"),
+                    later.alias("overlap_beg"), F.least("a_end", "b_end").alias("overlap_end")).withColumn(
+        "overlap_days", (F.datediff("overlap_end", "overlap_beg") + 1).cast("bigint"))

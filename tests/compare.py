@@ -9,7 +9,7 @@ from datetime import date, datetime
 import duckdb
 
 TABLES = ["batting", "people", "games", "game_events", "parks", "sightings", "articles", "article_places",
-          "pagecounts", "weblog_lines", "ip_blocks", "push_events"]
+          "pagecounts", "weblog_lines", "ip_blocks", "push_events", "documents", "labels", "embeddings"]
 
 
 def duck(data_dir: str):

@@ -177,3 +177,104 @@ def test_similar_series_rule_on_built_rows(spark, tmp_path):
         .write.parquet(str(path))
     got = {(r.page_a, r.page_b): r.corr for r in pagecounts.similar_page_series(spark, str(tmp_path)).collect()}
     assert list(got) == [("A", "B")] and math.isclose(got[("A", "B")], 1.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_player_birth_dates_brute_force(spark, root, folder):
+    from datetime import date
+
+    d = os.path.join(root, folder)
+    rows = duckdb.sql(f"select player_id, birth_year, birth_month, birth_day, beg_date, end_date "
+                      f"from '{d}/people.parquet'").fetchall()
+
+    def parse(s):
+        try:
+            return datetime.strptime(s, "%Y-%m-%d").date() if s and re.fullmatch(r"\d{4}-\d{2}-\d{2}", s) else None
+        except ValueError:
+            return None
+
+    exp = {}
+    for pid, y, m, dd, b, e in rows:
+        try:
+            birth = date(y, m or 1, dd or 1) if y is not None else None
+        except ValueError:
+            birth = None
+        debut, final = parse(b), parse(e)
+        exp[pid] = (birth, m is not None and dd is not None, debut, final,
+                    (debut - birth).days if debut and birth else None, (final - debut).days if final and debut else None)
+    got = {r.player_id: (r.birth_date, r.birth_date_exact, r.debut_date, r.final_date, r.debut_age_days, r.career_days)
+           for r in baseball.player_birth_dates(spark, d).collect()}
+    assert got == exp
+
+
+def test_added_geography_jobs_brute_force(spark, root):
+    d = os.path.join(root, "sf0.01")
+    pts = duckdb.sql(f"select state, lng::double, lat::double from '{d}/sightings.parquet' "
+                     f"where lng is not null and lat is not null and state is not null").fetchall()
+    by_state = defaultdict(list)
+    for st, x, y in pts:
+        by_state[st].append((x, y))
+    got = {r.state: r for r in geography.sighting_state_hulls(spark, d).collect()}
+    assert set(got) == set(by_state)
+    for st, p in by_state.items():
+        h = geography._hull(p)
+        area = abs(sum(h[i][0] * h[(i + 1) % len(h)][1] - h[(i + 1) % len(h)][0] * h[i][1] for i in range(len(h)))) / 2
+        assert got[st].n_sightings == len(p) and got[st].n_vertices == len(h)
+        assert math.isclose(got[st].area_deg2, area, rel_tol=1e-9, abs_tol=1e-9)
+        assert {(v.lng, v.lat) for v in got[st].hull} == set(h)
+    cells = defaultdict(int)
+    for _, x, y in pts:
+        cells[(math.floor(x), math.floor(y))] += 0
+    sm = geography.sighting_grid_smoothed(spark, d).collect()
+    total = duckdb.sql(f"select count(*) from '{d}/sightings.parquet' where lng is not null and lat is not null").fetchone()[0]
+    assert math.isclose(sum(r.smoothed for r in sm), total)
+    periods = duckdb.sql(f"select park_id, city, state_id, try_strptime(beg_date, '%Y-%m-%d')::DATE, "
+                         f"coalesce(try_strptime(end_date, '%Y-%m-%d')::DATE, DATE '2026-12-31') "
+                         f"from '{d}/parks.parquet'").fetchall()
+    periods = [p for p in periods if p[3] is not None]
+    exp = set()
+    for a in periods:
+        for b in periods:
+            if a[0] < b[0] and a[1] == b[1] and a[2] == b[2] and a[3] <= b[4] and b[3] <= a[4]:
+                exp.add((a[0], b[0], max(a[3], b[3]), min(a[4], b[4])))
+    got_ov = {(r.park_a, r.park_b, r.overlap_beg, r.overlap_end) for r in geography.overlapping_park_periods(spark, d).collect()}
+    assert got_ov == exp
+
+
+def test_additive_smoothing_sums_to_one(spark, root):
+    d = os.path.join(root, "sf0.001")
+    rows = articles.article_additive_smoothing(spark, d).collect()
+    per = defaultdict(lambda: [0.0, 0, None, None])
+    for r in rows:
+        per[r.page_id][0] += r.p
+        per[r.page_id][1] += 1
+        per[r.page_id][2] = r.p_unseen
+        per[r.page_id][3] = r.vocabulary
+    for total, seen, p_unseen, v in per.values():
+        assert math.isclose(total + p_unseen * (v - seen), 1.0)
+
+
+def test_park_spanning_tree_is_minimal(spark, root):
+    d = os.path.join(root, "sf0.01")
+    parks = duckdb.sql(f"select park_id, lng, lat from '{d}/parks.parquet' where lng is not null and lat is not null "
+                       f"order by park_id").fetchall()
+    n = len(parks)
+    R = 6371000.0
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[2]), math.radians(b[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * R * math.asin(min(1.0, math.sqrt(h)))
+
+    in_tree, best, total = [False] * n, [math.inf] * n, 0.0
+    best[0] = 0.0
+    for _ in range(n):
+        j = min((i for i in range(n) if not in_tree[i]), key=lambda i: best[i])
+        in_tree[j] = True
+        total += best[j]
+        for i in range(n):
+            if not in_tree[i]:
+                best[i] = min(best[i], hav(parks[j], parks[i]))
+    got = geography.park_spanning_tree(spark, d).collect()
+    assert len(got) == n - 1
+    assert math.isclose(sum(r.distance_m for r in got), total, rel_tol=1e-9)
