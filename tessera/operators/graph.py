@@ -113,10 +113,11 @@ def minimum_spanning_forest(nodes: DataFrame, edges: DataFrame, node: str = "nod
         parent = (chosen.select("c", "t").join(back.withColumn("_mutual", F.lit(True)), ["c", "t"], "left")
                   .select("c", F.when(F.col("_mutual") & (F.col("c") < F.col("t")), F.col("c"))
                           .otherwise(F.col("t")).alias("p")))
-        for _ in range(max(1, n_comp.bit_length())):
-            parent = (parent.join(parent.select(F.col("c").alias("p"), F.col("p").alias("pp")), "p", "left")
-                      .select("c", F.coalesce("pp", "p").alias("p")))
         parent = _cut(parent)
+        for _ in range(max(1, n_comp.bit_length())):
+            # each step reads the table twice, so its lineage is cut to keep the plan linear
+            parent = _cut(parent.join(parent.select(F.col("c").alias("p"), F.col("p").alias("pp")), "p", "left")
+                          .select("c", F.coalesce("pp", "p").alias("p")))
         labels = _cut(labels.join(parent.withColumnRenamed("p", "root"), "c", "left")
                       .select("v", F.coalesce("root", "c").alias("c")))
     if tree is None:
