@@ -226,7 +226,7 @@ def test_added_geography_jobs_brute_force(spark, root):
     for _, x, y in pts:
         cells[(math.floor(x), math.floor(y))] += 0
     sm = geography.sighting_grid_smoothed(spark, d).collect()
-    total = duckdb.sql(f"select count(*) from '{d}/sightings.parquet' where lng is not null and lat is not null").fetchone()[0]
+    total = duckdb.sql(f"select count(*) from '{d}/sightings.parquet' where lng is not null and lat is not null").fetchall()[0][0]
     assert math.isclose(sum(r.smoothed for r in sm), total)
     periods = duckdb.sql(f"select park_id, city, state_id, try_strptime(beg_date, '%Y-%m-%d')::DATE, "
                          f"coalesce(try_strptime(end_date, '%Y-%m-%d')::DATE, DATE '2026-12-31') "
