@@ -45,8 +45,10 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     """
     line = F.col(line_col)
     joined = F.regexp_replace(line, COMBINED_LOG_PATTERN, _SEP.join(f"${i + 1}" for i in range(len(_FIELDS))))
-    staged = lines.withColumn("_ok", F.coalesce(line.rlike(COMBINED_LOG_PATTERN), F.lit(False)))
-    parts = F.split(joined, _SEP)
+    # the rewritten line gets its own column so the regex runs once per line, not once per field
+    staged = (lines.withColumn("_ok", F.coalesce(line.rlike(COMBINED_LOG_PATTERN), F.lit(False)))
+              .withColumn("_parts", F.when(F.col("_ok"), F.split(joined, _SEP))))
+    parts = F.col("_parts")
     fields = {name: F.get(parts, i) for i, name in enumerate(_FIELDS)}
     local = F.try_make_timestamp_ntz(
         years=fields["year"].cast("int"), months=_month_number(fields["mon"]), days=fields["day"].cast("int"),
