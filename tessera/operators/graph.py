@@ -45,43 +45,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float = 0
     return ranks.withColumnRenamed("_n", node)
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, node: str = "node", max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, pairs: DataFrame, node: str = "node") -> DataFrame:
     """Label every node with the smallest node id of its component (alternating star contraction).
 
     ``pairs`` holds undirected edges as columns ``a`` and ``b``.  Each round runs the large-star
     and small-star steps of Kiveris et al. (2014), which converge in O(log n) rounds even on long
-    paths; the loop ends when a round changes no parent.  Returns (node, component).
+    paths; the loop ends when a round leaves the edges as they were.  Returns (node, component).
     """
-    edges = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).filter(F.col("u") != F.col("v"))
-    edges = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    for i in range(max_rounds):
-        # large star: every node links its larger neighbours to its smallest neighbour-or-self
-        both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = (both.join(m, "u").filter(F.col("v") > F.col("u"))
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        large = large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    def smaller_first(df: DataFrame) -> DataFrame:
+        return (df.filter(F.col("u") != F.col("v"))
+                .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+
+    def digest(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % F.lit(2**31))).first())
+
+    edges = _cut(smaller_first(pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))))
+    before, now = None, digest(edges)
+    while now != before and now[0]:
+        # large star: every node links its larger neighbours to the smallest of itself and its neighbours
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = (both.join(smallest, "u").filter(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("x"), F.col("m").alias("y")).distinct())
         # small star: every node links itself and its smaller neighbours to the smallest of them
-        small_m = large.groupBy("v").agg(F.min("u").alias("m"))
-        small = (large.join(small_m, "v")
-                 .select(F.col("u"), F.col("m"), F.col("v")))
-        small = small.select(F.col("u").alias("x"), F.col("m").alias("y")).unionByName(
-            small_m.select(F.col("v").alias("x"), F.col("m").alias("y")))
-        new_edges = (small.filter(F.col("x") != F.col("y"))
-                     .select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")).distinct())
-        if (i + 1) % checkpoint_every == 0:
-            new_edges = _cut(new_edges)
-        changed = new_edges.join(edges, ["u", "v"], "left_anti").limit(1).count() + \
-            edges.join(new_edges, ["u", "v"], "left_anti").limit(1).count()
-        edges = new_edges
-        if changed == 0:
-            break
-    # after convergence every component is a star around its smallest node
+        smallest = large.groupBy("x").agg(F.min("y").alias("m"))
+        small = (large.join(smallest, "x").select(F.col("y").alias("u"), F.col("m").alias("v"))
+                 .unionByName(smallest.select(F.col("x").alias("u"), F.col("m").alias("v"))))
+        edges = _cut(smaller_first(small))
+        before, now = now, digest(edges)
+    # every component is now a star around its smallest node
     labels = edges.groupBy(F.col("v").alias(node)).agg(F.min("u").alias("component"))
-    roots = edges.select(F.col("u").alias(node)).distinct().withColumn("component", F.col(node))
-    lab = labels.unionByName(roots).groupBy(node).agg(F.min("component").alias("component"))
-    return (nodes.select(node).distinct().join(lab, node, "left")
+    return (nodes.select(node).distinct().join(labels, node, "left")
             .select(node, F.coalesce("component", F.col(node)).alias("component")))
 
 
