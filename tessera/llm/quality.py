@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled import training_rows
-from tessera.llm.word_batches import split_words
+from tessera.llm.word_batches import slices, split_words
 
 BINS = 2048
 FACTORS = 8
@@ -143,6 +143,7 @@ def quality_score(text: Column, n_chars: Column, model: FactorisationMachine) ->
     @F.arrow_udf("double")
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lengths in batches:
-            yield pa.array(model.probability(*structure(texts, lengths)))
+            parts = [model.probability(*structure(*part)) for part in slices(texts, lengths)]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text, n_chars.cast("long"))

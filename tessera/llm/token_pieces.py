@@ -8,6 +8,7 @@ piece, which keeps the result that of the whole text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -18,6 +19,9 @@ import pyarrow.compute as pc
 from tessera.llm.word_batches import split_words
 
 
+CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,])|(?<=[.,])(?=\n)")
+
+
 def split_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(strings, codes, starts): text i is ``strings[c] for c in codes[starts[i]:starts[i + 1]]``, joined."""
     words = split_words(texts, lambda t: pc.split_pattern(t, " "))
@@ -36,8 +40,27 @@ def split_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         codes[starts[i]] = n + len(opening) + place
     strings = [*(" " + w for w in words.vocabulary), *(words.vocabulary[c] for c in opening), *(texts[int(i)].as_py() or "" for i in whole)]
     counts = np.add.reduceat(keep.astype(np.int64), starts[:-1])
-    used, codes = np.unique(codes[keep], return_inverse=True)
-    return [strings[u] for u in used], codes, np.r_[0, np.cumsum(counts)]
+    return _without_punctuation(strings, codes[keep], np.r_[0, np.cumsum(counts)])
+
+
+def _without_punctuation(strings: list[str], codes: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The same pieces, cut where a stop or comma follows a word, which leaves far fewer distinct ones.
+
+    Strings that no code uses are dropped.
+    """
+    used = np.bincount(codes, minlength=len(strings)) > 0
+    numbers: dict[str, int] = {}
+    parts, sizes = [], np.zeros(len(strings), dtype=np.int64)
+    for i in np.flatnonzero(used).tolist():
+        string = strings[i]
+        own = CUTS.split(string) if "," in string or "." in string else (string,)
+        sizes[i] = len(own)
+        parts.extend([numbers.setdefault(part, len(numbers)) for part in own])
+    begins = np.cumsum(sizes) - sizes
+    length = sizes[codes]
+    ends = np.cumsum(length)
+    places = np.repeat(begins[codes] - (ends - length), length) + np.arange(ends[-1])
+    return list(numbers), np.array(parts, dtype=np.int64)[places], np.r_[0, ends][starts]
 
 
 class PieceEncoder:
@@ -50,13 +73,19 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = bool(normalizer) and normalizer.normalize_str("AZ") == "az"
 
-    def encode(self, texts: pa.Array, end_id: int, at_once: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: pa.Array, end_id: int, at_once: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of the texts with ``end_id`` after each, as (ids, how many each text has), a bounded number at a time."""
         strings, codes, starts = split_pieces(texts)
+        if self.ignores_case:
+            numbers: dict[str, int] = {}
+            plain = np.array([numbers.setdefault(s.lower() if s.isascii() and s[1:].isalpha() else s, len(numbers)) for s in strings], dtype=np.int64)
+            strings, codes = list(numbers), plain[codes] if len(codes) else codes
         parts, sizes = [], [np.zeros(0, dtype=np.int64)]
-        for i in range(0, len(strings), 20_000):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(strings[i:i + 20_000], add_special_tokens=False)]
+        for i in range(0, len(strings), 5_000):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(strings[i:i + 5_000], add_special_tokens=False)]
             sizes.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
             parts.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes[-1].sum())))
         size = np.concatenate(sizes)

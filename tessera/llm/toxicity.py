@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled import training_rows
-from tessera.llm.word_batches import split_words
+from tessera.llm.word_batches import slices, split_words
 
 # Letters that a digit or symbol may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -234,7 +234,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            x = evidence(texts, model.characters, model.stems)
+            x = np.vstack([np.zeros((0, TOP + 1)), *(evidence(part, model.characters, model.stems) for part, in slices(texts))])
             yield pa.array(1 / (1 + np.exp(-np.clip(model.scale[0] + x @ model.scale[1:], -30, 30))))
 
     return score(text)

@@ -3,7 +3,7 @@ word once and numpy does the rest."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+TEXTS_AT_ONCE = 4000
+
+
+def slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """Equal columns a few thousand rows at a time, which bounds the memory of a task."""
+    for start in range(0, len(columns[0]), TEXTS_AT_ONCE):
+        yield tuple(c.slice(start, TEXTS_AT_ONCE) for c in columns)
+
+
 @dataclass
 class WordBatch:
     """``codes[starts[i]:starts[i + 1]]`` are the words of text i, as places in ``vocabulary``.
