@@ -27,13 +27,5 @@ def uniform(key: Column, seed: int | str = 42) -> Column:
 
 def composite_key(*cols: Column | str, sep: str = "|") -> Column:
     """Join key parts as text; a null part becomes the empty string."""
-    parts = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")).cast("string") for c in cols]
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
     return F.concat_ws(sep, *parts)
-
-
-def uniform_sql(key_sql: str, seed: int | str = 42) -> str:
-    """DuckDB expression for :func:`uniform`, for reference queries."""
-    return (
-        f"((('0x' || substr(md5('{seed}:' || ({key_sql})), 1, 13))::BIGINT)::DOUBLE + 0.5) "
-        f"/ 4503599627370496.0"
-    )

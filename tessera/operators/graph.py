@@ -77,43 +77,3 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, node: str = "node")
     labels = edges.groupBy(F.col("v").alias(node)).agg(F.min("u").alias("component"))
     return (nodes.select(node).distinct().join(labels, node, "left")
             .select(node, F.coalesce("component", F.col(node)).alias("component")))
-
-
-def minimum_spanning_forest(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """Minimum spanning forest by Boruvka rounds; ``edges`` has (a, b, w) and ties order by (w, a, b).
-
-    Each round every component takes its lightest outgoing edge; components then merge by
-    pointer jumping over the chosen edges (a mutual choice is rooted at the smaller label), which
-    needs only log2(components) self-joins of a table with one row per component, so a round costs
-    a fixed number of Spark jobs.  Returns the forest edges (a, b, w).
-    """
-    labels = _cut(nodes.select(F.col(node).alias("v"), F.col(node).alias("c")))
-    e = edges.select("a", "b", "w")
-    tree = None
-    for _ in range(64):
-        la = labels.select(F.col("v").alias("a"), F.col("c").alias("ca"))
-        lb = labels.select(F.col("v").alias("b"), F.col("c").alias("cb"))
-        cross = e.join(la, "a").join(lb, "b").filter(F.col("ca") != F.col("cb"))
-        sides = cross.select(F.col("ca").alias("c"), F.col("cb").alias("t"), "w", "a", "b").unionByName(
-            cross.select(F.col("cb").alias("c"), F.col("ca").alias("t"), "w", "a", "b"))
-        chosen = _cut(sides.groupBy("c").agg(F.min(F.struct("w", "a", "b", "t")).alias("_e"))
-                      .select("c", "_e.t", "_e.w", "_e.a", "_e.b"))
-        n_comp = chosen.count()
-        if n_comp == 0:
-            break
-        picked = chosen.select("a", "b", "w").distinct()
-        tree = _cut(picked if tree is None else tree.unionByName(picked).distinct())
-        back = chosen.select(F.col("c").alias("t"), F.col("t").alias("c"))
-        parent = (chosen.select("c", "t").join(back.withColumn("_mutual", F.lit(True)), ["c", "t"], "left")
-                  .select("c", F.when(F.col("_mutual") & (F.col("c") < F.col("t")), F.col("c"))
-                          .otherwise(F.col("t")).alias("p")))
-        parent = _cut(parent)
-        for _ in range(max(1, n_comp.bit_length())):
-            # each step reads the table twice, so its lineage is cut to keep the plan linear
-            parent = _cut(parent.join(parent.select(F.col("c").alias("p"), F.col("p").alias("pp")), "p", "left")
-                          .select("c", F.coalesce("pp", "p").alias("p")))
-        labels = _cut(labels.join(parent.withColumnRenamed("p", "root"), "c", "left")
-                      .select("v", F.coalesce("root", "c").alias("c")))
-    if tree is None:
-        return edges.sparkSession.createDataFrame([], "a string, b string, w double")
-    return tree

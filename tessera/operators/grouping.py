@@ -66,12 +66,3 @@ def cube_totals(df: DataFrame, dims: Sequence[str], aggs: Sequence[Column], unkn
     for d in relabel:
         prepared = prepared.withColumn(d, F.coalesce(F.col(d), F.lit(unknown)))
     return prepared.cube(*dims).agg(*aggs, F.grouping_id().cast("int").alias("grouping_id"))
-
-
-def fill_gaps(values: DataFrame, key: str, lo: Column, hi: Column, step: int = 1) -> DataFrame:
-    """Every expected value of ``key`` from ``lo`` to ``hi`` (expressions over a one-row frame).
-
-    The domain is generated from the aggregated bounds by ``sequence``; callers left-join their
-    counts onto it.
-    """
-    return values.select(F.explode(F.sequence(lo, hi, F.lit(step))).alias(key))

@@ -36,14 +36,3 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, ts: str, left_id: str,
                .transform(lambda df: join_null_safe(df, carried, keys))
                .select("_lid", F.coalesce("_local", "_carry").alias(out)))
     return left.join(matched.withColumnRenamed("_lid", left_id), left_id, "left")
-
-
-def relational_division(has: DataFrame, needs: DataFrame, candidate: str, item: str) -> DataFrame:
-    """Candidates holding every required item: matched distinct items equal the required count."""
-    required = needs.select(item).distinct()
-    n_required = required.count()
-    # the required list is broadcast only while it is known to be small
-    small = F.broadcast(required) if n_required <= 100_000 else required
-    matched = has.select(candidate, item).distinct().join(small, item)
-    return matched.groupBy(candidate).agg(F.count(F.lit(1)).alias("_m")).filter(
-        F.col("_m") == n_required).select(candidate)

@@ -35,13 +35,21 @@ def moments(col: str) -> list[Column]:
 
 
 def linear_fit(x: str, y: str) -> list[Column]:
-    """Sample covariance, Pearson correlation and the least-squares line ``y = a + b x``."""
+    """Sample covariance, Pearson correlation and the least-squares line ``y = a + b x``.
+
+    Correlation, slope and intercept are null where x or y is constant.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    own_x, own_y = F.when(both, F.col(x)).cast("double"), F.when(both, F.col(y)).cast("double")
+    var_x, var_y = F.nullif(F.var_pop(own_x), F.lit(0.0)), F.nullif(F.var_pop(own_y), F.lit(0.0))
+    corr = F.covar_pop(x, y) / F.sqrt(var_x * var_y)
+    slope = corr * F.sqrt(var_y / var_x)
     return [
-        F.count(F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), 1)).alias("n"),
+        F.count(F.when(both, 1)).alias("n"),
         F.covar_samp(x, y).alias("covar_samp"),
-        F.corr(x, y).alias("corr"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
+        corr.alias("corr"),
+        slope.alias("slope"),
+        (F.avg(own_y) - slope * F.avg(own_x)).alias("intercept"),
     ]
 
 
@@ -66,13 +74,3 @@ def poisson1(u: Column, max_k: int = 12) -> Column:
         cdf += math.exp(-1.0) / math.factorial(k)
         expr = F.when(u <= F.lit(cdf), F.lit(k)) if expr is None else expr.when(u <= F.lit(cdf), F.lit(k))
     return expr.otherwise(F.lit(max_k + 1))
-
-
-def entropy_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
-    """Shannon entropy in nats per group from category counts."""
-    total = F.sum(count_col).over(__import__("pyspark.sql").sql.Window.partitionBy(*keys))
-    p = F.col(count_col) / total
-    return (counts.withColumn("_p", p)
-            .groupBy(*keys)
-            .agg(F.sum(F.col(count_col)).alias("n"),
-                 (-F.sum(F.col("_p") * F.log(F.col("_p")))).alias("entropy")))

@@ -103,8 +103,3 @@ def count_min_heavy(items: DataFrame, key: str, eps: float, delta: float, thresh
                      .join(heavy, ["_r", "_c"]))
     est = distinct_keys.groupBy(key).agg(F.count_distinct("_r").alias("_rows"), F.min("_cnt").alias("approx_n"))
     return est.filter(F.col("_rows") == depth).select(key, "approx_n")
-
-
-def first_match_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")

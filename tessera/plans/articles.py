@@ -27,11 +27,27 @@ def content_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("namespace") == 0) & F.col("redirect").isNull()).select("page_id", "raw_text")
 
 
+def drop_templates(text_: F.Column) -> F.Column:
+    """Put a blank in place of every closed ``{{...}}``, whatever its depth.
+
+    Each opening starts a new piece and its closing drops that piece; the text of templates that are
+    never closed stays.
+    """
+    def step(open_pieces, part):
+        rest = F.substring(part, F.lit(3), F.length(part))
+        upper = F.slice(open_pieces, F.lit(1), F.size(open_pieces) - 1)
+        grown = lambda pieces, more: F.concat(F.slice(pieces, F.lit(1), F.size(pieces) - 1), F.array(F.concat(F.element_at(pieces, -1), more)))
+        return (F.when(part.startswith("{{"), F.concat(open_pieces, F.array(rest)))
+                .when(part.startswith("}}") & (F.size(open_pieces) > 1), grown(upper, F.concat(F.lit(" "), rest)))
+                .otherwise(grown(open_pieces, part)))
+
+    return F.aggregate(F.split(text_, r"(?=\{\{|\}\})"), F.array(F.lit("")), step, lambda pieces: F.array_join(pieces, " "))
+
+
 def clean_markup(raw: F.Column) -> F.Column:
-    """Drop references, templates (innermost first) and category links; keep link labels."""
+    """Drop references, templates and category links; keep link labels."""
     t = F.regexp_replace(raw, r"(?s)<ref[^>]*/>|<ref[^>]*>.*?</ref>", " ")
-    for _ in range(4):
-        t = F.regexp_replace(t, r"(?s)\{\{[^{}]*\}\}", " ")
+    t = drop_templates(t)
     t = F.regexp_replace(t, r"\[\[Category:[^\]]*\]\]", " ")
     t = F.regexp_replace(t, r"\[\[[^\]|]*\|([^\]]*)\]\]", "$1")
     return F.regexp_replace(t, r"\[\[([^\]]*)\]\]", "$1")

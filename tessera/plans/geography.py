@@ -56,10 +56,10 @@ def duration_seconds(c: F.Column) -> F.Column:
 
 def decode_numeric_entities(c: F.Column) -> F.Column:
     """Replace every '&#N;' by the character with code point N (UTF-32 decoding of N)."""
-    codes = F.array_distinct(F.regexp_extract_all(c, F.lit(r"&#(\d{1,7});"), 1))
+    codes = F.array_distinct(F.regexp_extract_all(c, F.lit(r"&#(\d+);"), 1))
 
     def step(acc, code):
-        n = code.cast("bigint")
+        n = code.try_cast("bigint")
         ch = F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
         return F.when((n >= 0) & (n <= 0x10FFFF), F.replace(acc, F.concat(F.lit("&#"), code, F.lit(";")), ch)).otherwise(acc)
 

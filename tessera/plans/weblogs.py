@@ -361,18 +361,19 @@ def recommend_pages(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 # --------------------------------------------------------------------------- storage
 
-def write_requests_by_day(spark: SparkSession, data_dir: str, files_per_day: int = 4) -> DataFrame:
-    """Write typed requests to one folder per UTC day with at most ``files_per_day`` files each.
+def write_requests_by_day(spark: SparkSession, data_dir: str, rows_per_file: int = 2_000_000) -> DataFrame:
+    """Write typed requests to one folder per UTC day, in files of about ``rows_per_file`` rows.
 
-    Rows are spread over (day, salt) so a busy day is written by several tasks; dynamic partition
-    overwrite replaces exactly the days present in this run.
+    A day is dealt over as many tasks as it needs files, so none of them grows with the day.  A later
+    run replaces the folders of its own days, and the result describes only those.
     """
     out = os.path.join(session.checkpoint_root(spark), "tables", "requests_by_day")
     r = requests(spark, data_dir).select(*REQUEST_COLUMNS).withColumn("day", F.to_date("requested_at"))
-    salt = F.pmod(F.xxhash64("log_file", "line_no"), F.lit(files_per_day))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (r.repartition("day", salt).write.mode("overwrite").partitionBy("day").parquet(out))
-    back = spark.read.parquet(out)
+    files = r.groupBy("day").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    dealt = r.join(files, "day").withColumn("_file", F.pmod(F.xxhash64("log_file", "line_no"), F.col("_files")))
+    (dealt.repartition("day", "_file").drop("_files", "_file").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+    back = spark.read.parquet(out).join(files, "day", "left_semi")
     return back.groupBy("day").agg(F.count(F.lit(1)).alias("n_requests"),
                                    F.count_distinct("ip_address").alias("n_visitors"))
 
@@ -384,16 +385,18 @@ def compact_log_files(spark: SparkSession, data_dir: str, target_bytes: int = 12
     so writing one file per split yields about one file per target size without a shuffle.  The
     row count is verified before the new location is returned.
     """
-    prev = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    wanted = {"spark.sql.files.maxPartitionBytes": str(target_bytes), "spark.sql.files.openCostInBytes": "0",
+              "spark.sql.files.minPartitionNum": "1"}
+    prev = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         src = read_table(spark, data_dir, "weblog_lines")
         out = session.work_path(spark, "weblog_lines_compacted")
         src.write.parquet(out)
     finally:
         for k, v in prev.items():
-            spark.conf.set(k, v)
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
     back = spark.read.parquet(out)
     if back.count() != read_table(spark, data_dir, "weblog_lines").count():
         raise RuntimeError("compacted table lost or gained rows")

@@ -45,9 +45,9 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     """
     line = F.col(line_col)
     joined = F.regexp_replace(line, COMBINED_LOG_PATTERN, _SEP.join(f"${i + 1}" for i in range(len(_FIELDS))))
-    # the rewritten line gets its own column so the regex runs once per line, not once per field
-    staged = (lines.withColumn("_ok", F.coalesce(line.rlike(COMBINED_LOG_PATTERN), F.lit(False)))
-              .withColumn("_parts", F.when(F.col("_ok"), F.split(joined, _SEP))))
+    # Filters and projections are not merged across an explode, so the pattern runs once per line.
+    staged = (lines.withColumn("_parts", F.explode(F.array(F.split(joined, _SEP))))
+              .withColumn("_ok", F.coalesce(F.size("_parts") == len(_FIELDS), F.lit(False))))
     parts = F.col("_parts")
     fields = {name: F.get(parts, i) for i, name in enumerate(_FIELDS)}
     local = F.try_make_timestamp_ntz(

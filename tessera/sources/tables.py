@@ -20,12 +20,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-def write_parquet_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Store a result as parquet and return the path (used to cut lineage and to hand off)."""
-    df.write.mode(mode).parquet(path)
-    return path
-
-
 def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` under the shared work folder and return the table read back from storage."""
     path = session.work_path(spark, name)
