@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.token_pieces import PieceEncoder
+from tessera.llm.word_batches import slices
 from tessera.sources.tables import stored
 
 
@@ -64,9 +65,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = PieceEncoder(tokenizer_path), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for ids_of_docs, texts in (part for batch in batches for part in slices(batch.column(0), batch.column(1))):
             done = 0
-            for ids, lengths in encoder.encode(batch.column(1), end_id):
+            for ids, lengths in encoder.encode(texts, end_id, at_once=1 << 18):
                 pieces = -(-lengths // capacity)
                 doc = np.repeat(np.arange(len(lengths)), pieces)
                 start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
@@ -74,7 +75,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
                 data, ends = ids.astype("<u4").tobytes(), 4 * np.r_[0, np.cumsum(length)]
                 binary = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(ends.astype("<i8")), pa.py_buffer(data)]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(number + np.arange(len(doc))), batch.column(0).take(pa.array(done + doc)), pa.array(start), pa.array(length),
+                    [pa.array(number + np.arange(len(doc))), ids_of_docs.take(pa.array(done + doc)), pa.array(start), pa.array(length),
                      pa.array(lengths[doc]), binary], names=["piece_id", "doc_id", "start", "length", "doc_tokens", "ids"])
                 done, number = done + len(lengths), number + len(doc)
 
