@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from tessera.llm.word_batches import split_words
 
 
+REMEMBERED = 500_000  # strings whose ids an encoder keeps for the next texts; more only costs memory
 CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,])|(?<=[.,])(?=\n)")
 
 
@@ -75,21 +76,30 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         normalizer = self.tokenizer.normalizer
         self.ignores_case = bool(normalizer) and normalizer.normalize_str("AZ") == "az"
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew with the strings whose ids are known from earlier texts."""
+        self.places: dict[str, int] = {}
+        self.sizes, self.ids = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint32)]
 
     def encode(self, texts: pa.Array, end_id: int, at_once: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of the texts with ``end_id`` after each, as (ids, how many each text has), a bounded number at a time."""
         strings, codes, starts = split_pieces(texts)
+        if len(self.places) > REMEMBERED:
+            self._forget()
+        places, before = self.places, len(self.places)
         if self.ignores_case:
-            numbers: dict[str, int] = {}
-            plain = np.array([numbers.setdefault(s.lower() if s.isascii() and s[1:].isalpha() else s, len(numbers)) for s in strings], dtype=np.int64)
-            strings, codes = list(numbers), plain[codes] if len(codes) else codes
-        parts, sizes = [], [np.zeros(0, dtype=np.int64)]
-        for i in range(0, len(strings), 5_000):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(strings[i:i + 5_000], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
-            parts.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes[-1].sum())))
-        size = np.concatenate(sizes)
-        known = np.concatenate([*parts, np.array([end_id], dtype=np.uint32)])
+            strings = [s.lower() if s.isascii() and s[1:].isalpha() else s for s in strings]
+        plain = np.fromiter((places.setdefault(s, len(places)) for s in strings), dtype=np.int64, count=len(strings))
+        codes = plain[codes] if len(codes) else codes
+        new = list(islice(places, before, None))
+        for i in range(0, len(new), 5_000):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new[i:i + 5_000], add_special_tokens=False)]
+            self.sizes.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+            self.ids.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(self.sizes[-1].sum())))
+        size = np.concatenate(self.sizes)
+        known = np.concatenate([*self.ids, np.array([end_id], dtype=np.uint32)])
         begins = np.r_[0, np.cumsum(size)]  # the last is where the end id lies
         tokens = np.r_[0, np.cumsum(size[codes])][starts]
         first = 0
