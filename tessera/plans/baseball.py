@@ -30,7 +30,7 @@ def distinct_batting(batting: DataFrame) -> DataFrame:
     return batting.repartition("player_id").distinct()
 
 
-def _rates(df: DataFrame) -> DataFrame:
+def with_rates(df: DataFrame) -> DataFrame:
     obp = F.try_divide(F.col("H") + F.col("BB") + F.coalesce(F.col("HBP"), F.lit(0)), F.col("PA"))
     slg = F.try_divide(F.col("h1B") + 2 * F.col("h2B") + 3 * F.col("h3B") + 4 * F.col("HR"), F.col("AB"))
     return (df.withColumn("OBP", obp.cast("double"))
@@ -44,7 +44,7 @@ def season_lines(batting: DataFrame) -> DataFrame:
              .groupBy("player_id", "year_id")
              .agg(grouping.distinct_count("team_id").alias("n_teams"),
                   *[F.sum(c).alias(c) for c in COUNTING]))
-    return _rates(lines).withColumn("AVG", F.try_divide(F.col("H"), F.col("AB")).cast("double"))
+    return with_rates(lines).withColumn("AVG", F.try_divide(F.col("H"), F.col("AB")).cast("double"))
 
 
 def career_totals(batting: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def career_totals(batting: DataFrame) -> DataFrame:
                     F.min("year_id").alias("beg_year"),
                     F.max("year_id").alias("end_year"),
                     *[F.sum(c).alias(c) for c in COUNTING]))
-    return _rates(careers)
+    return with_rates(careers)
 
 
 def _batting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,14 +589,19 @@ def ops_weighted_moments_by_decade(spark: SparkSession, data_dir: str) -> DataFr
     re-reading the season lines: pooled within-season plus between-season deviations."""
     v = _qualified_ops(_batting(spark, data_dir)).select("decade", "year_id", F.col("PA").cast("double").alias("wt"),
                                                          F.col("OPS").alias("x"))
-    parts = v.groupBy("decade", "year_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("wt").alias("W"), (F.sum(F.col("wt") * F.col("x")) / F.sum("wt")).alias("M"))
-    parts = (v.join(parts, ["decade", "year_id"]).groupBy("decade", "year_id", "n", "W", "M")
-             .agg(F.sum(F.col("wt") * (F.col("x") - F.col("M")) ** 2).alias("S")))
+    parts = weighted_summaries(v, ["decade", "year_id"])
     stored_parts = stored(parts, spark, "ops_season_partials")
     return merge_weighted_moments(stored_parts, ["decade"])
 
 
+def weighted_summaries(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``rows`` (wt, x): n, weight W, weighted mean M and weighted squared deviations S."""
+    means = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("wt").alias("W"),
+                                    (F.sum(F.col("wt") * F.col("x")) / F.sum("wt")).alias("M"))
+    return (rows.join(means, keys).groupBy(*keys, "n", "W", "M")
+            .agg(F.sum(F.col("wt") * (F.col("x") - F.col("M")) ** 2).alias("S")))
+
+
 def merge_weighted_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Combine partial (n, W, M, S) summaries: W = sum W_p, M = sum W_p M_p / W,
     S = sum S_p + sum W_p (M_p - M)^2, variance S / W."""

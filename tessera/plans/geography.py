@@ -384,16 +384,22 @@ SMOOTHING_KERNEL = {(0, 0): 4, (-1, 0): 2, (1, 0): 2, (0, -1): 2, (0, 1): 2, (-1
                     (1, 1): 1}
 
 
-def sighting_grid_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-degree counts spread over each cell's 3x3 block by the kernel; the total is conserved."""
+def smooth_sighting_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-degree counts spread over each cell's 3x3 block by the kernel, beside the cell's own count; the total is conserved."""
     cells = sighting_grid_density(spark, data_dir)
     total_w = float(sum(SMOOTHING_KERNEL.values()))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(w / total_w).alias("w"))
                         for (dx, dy), w in SMOOTHING_KERNEL.items()])
     spread = cells.select("cell_lng", "cell_lat", "n_sightings", F.explode(offsets).alias("o"))
+    own = F.when((F.col("o.dx") == 0) & (F.col("o.dy") == 0), F.col("n_sightings")).otherwise(0)
     return (spread.groupBy((F.col("cell_lng") + F.col("o.dx")).alias("cell_lng"),
                            (F.col("cell_lat") + F.col("o.dy")).alias("cell_lat"))
-            .agg(F.sum(F.col("n_sightings") * F.col("o.w")).alias("smoothed")))
+            .agg(F.sum(own).alias("n_sightings"), F.sum(F.col("n_sightings") * F.col("o.w")).alias("smoothed")))
+
+
+def sighting_grid_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed counts alone."""
+    return smooth_sighting_grid(spark, data_dir).drop("n_sightings")
 
 
 def overlapping_park_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,3 +418,76 @@ def overlapping_park_periods(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("a_park_id").alias("park_a"), F.col("b_park_id").alias("park_b"),
                     later.alias("overlap_beg"), F.least("a_end", "b_end").alias("overlap_end")).withColumn(
         "overlap_days", (F.datediff("overlap_end", "overlap_beg") + 1).cast("bigint"))
+
+
+def interval_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of parks of one city that were active at the same time, with the first and last shared day."""
+    return overlapping_park_periods(spark, data_dir).select(
+        "park_a", "park_b", "city", "state_id", "overlap_beg", "overlap_end", F.col("overlap_days").cast("int").alias("n_days"))
+
+
+def convex_hull_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convex hull of each state's located sightings, its corners counter-clockwise from the westernmost."""
+    hulls = sighting_state_hulls(spark, data_dir).withColumn("_first", F.expr("array_position(hull, array_min(hull))").cast("int"))
+    turned = F.expr("concat(slice(hull, _first, size(hull)), slice(hull, 1, _first - 1))")
+    return hulls.select("state", "n_sightings", F.col("n_vertices").cast("int").alias("n_corners"), F.col("area_deg2").alias("area"), turned.alias("hull"))
+
+
+def team_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's journey through a season leg by leg: length, midpoint and distance travelled so far."""
+    parks = _parks(spark, data_dir).select("park_id", "lng", "lat")
+    games = Window.partitionBy("team_id", "year_id").orderBy(F.substring("game_id", 4, 8), "game_id")
+    here = F.struct("game_id", "lng", "lat")
+    legs = (team_games(spark, data_dir).join(parks, "park_id", "left").withColumn("_from", F.lag(here).over(games))
+            .filter("lng is not null and lat is not null and _from.lng is not null and _from.lat is not null"))
+    lat1, lat2 = F.radians("_from.lat"), F.radians("lat")
+    turn = F.radians(F.col("lng") - F.col("_from.lng"))
+    x, y = F.cos(lat1) + F.cos(lat2) * F.cos(turn), F.cos(lat2) * F.sin(turn)
+    measured = legs.withColumns({
+        "distance_m": geo.haversine_m(F.col("_from.lng"), F.col("_from.lat"), F.col("lng"), F.col("lat")),
+        "mid_lng": F.pmod(F.col("_from.lng") + F.degrees(F.atan2(y, x)) + 180, F.lit(360.0)) - 180,
+        "mid_lat": F.degrees(F.atan2(F.sin(lat1) + F.sin(lat2), F.sqrt(x * x + y * y)))})
+    return measured.select(
+        "team_id", "year_id", F.row_number().over(games).alias("leg_no"), F.col("_from.game_id").alias("from_game_id"),
+        F.col("game_id").alias("into_game_id"), "distance_m", "mid_lng", "mid_lat",
+        F.sum("distance_m").over(games.rowsBetween(Window.unboundedPreceding, 0)).alias("offset_m"))
+
+
+def area_edges(areas: DataFrame) -> DataFrame:
+    """``areas`` with ``edges``, the straight edges (x1, y1, x2, y2) of all their usable rings.
+
+    A ring may repeat its first corner at the end; one with fewer than three corners or a null in it is left out.
+    """
+    opened = F.expr("""transform(filter(rings, r -> r is not null and not exists(r, c -> c.lng is null or c.lat is null)),
+        r -> if(size(r) > 1 and r[0] = r[size(r) - 1], slice(r, 1, size(r) - 1), r))""")
+    edges = F.expr("""flatten(transform(filter(_rings, r -> size(r) >= 3), r -> transform(r, (c, i) -> struct(
+        c.lng as x1, c.lat as y1, r[(i + 1) % size(r)].lng as x2, r[(i + 1) % size(r)].lat as y2))))""")
+    return areas.withColumn("_rings", opened).withColumn("edges", edges).drop("_rings")
+
+
+def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Join points (lng, lat) to the areas (area_id, edges) that hold them, borders included.
+
+    Both sides meet in one-degree cells, so a point is only tested against areas whose frame reaches its cell.
+    """
+    frame = {"_w": "array_min(transform(edges, e -> e.x1))", "_e": "array_max(transform(edges, e -> e.x1))",
+             "_s": "array_min(transform(edges, e -> e.y1))", "_n": "array_max(transform(edges, e -> e.y1))"}
+    cells = (areas.filter(F.size("edges") > 0).withColumns({k: F.floor(F.expr(v)) for k, v in frame.items()})
+             .withColumn("_x", F.explode(F.sequence("_w", "_e"))).withColumn("_y", F.explode(F.sequence("_s", "_n")))
+             .select("area_id", "edges", "_x", "_y"))
+    met = points.withColumn("_x", F.floor("lng")).withColumn("_y", F.floor("lat")).join(cells, ["_x", "_y"])
+    side = "((e.x2 - e.x1) * (lat - e.y1) - (lng - e.x1) * (e.y2 - e.y1))"
+    border = F.expr(f"""exists(edges, e -> {side} = 0 and lng between least(e.x1, e.x2) and greatest(e.x1, e.x2)
+        and lat between least(e.y1, e.y2) and greatest(e.y1, e.y2))""")
+    crossed = F.expr(f"size(filter(edges, e -> (e.y1 > lat) != (e.y2 > lat) and {side} * sign(e.y2 - e.y1) > 0))")
+    return met.filter(border | (crossed % 2 == 1)).select("area_id", *points.columns)
+
+
+def sighting_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of sightings inside each map area; holes are outside, borders inside."""
+    areas = area_edges(read_table(spark, data_dir, "map_areas"))
+    places = (read_table(spark, data_dir, "sightings", "lng", "lat").filter("lng is not null and lat is not null and not isnan(lng) and not isnan(lat)")
+              .select(F.col("lng").cast("double").alias("lng"), F.col("lat").cast("double").alias("lat"))
+              .groupBy("lng", "lat").agg(F.count(F.lit(1)).alias("n")))
+    inside = points_in_areas(places, areas).groupBy("area_id").agg(F.sum("n").alias("n"))
+    return areas.join(inside, "area_id", "left").select("area_id", "area_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_sightings"))

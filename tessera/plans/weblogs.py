@@ -401,3 +401,18 @@ def compact_log_files(spark: SparkSession, data_dir: str, target_bytes: int = 12
     if back.count() != read_table(spark, data_dir, "weblog_lines").count():
         raise RuntimeError("compacted table lost or gained rows")
     return back
+
+
+def visitors_without_checkout(spark: SparkSession, data_dir: str, least_views: int = 3) -> DataFrame:
+    """Visitors who viewed three or more pages and never asked for the checkout.
+
+    Requests are summed per visitor and path first, which spreads a visitor with very many of them.
+    """
+    uri = F.col("uri_str")
+    viewed = page_type(uri) == "page"
+    paths = requests(spark, data_dir).filter(uri.isNotNull()).groupBy("ip_address", path_of(uri).alias("path")).agg(
+        F.count_if(viewed).alias("views"), F.max(F.when(viewed, F.col("requested_at"))).alias("last_at"))
+    visitors = paths.groupBy("ip_address").agg(
+        F.sum("views").alias("n_page_views"), F.count_if(F.col("views") > 0).alias("n_pages"), F.max("last_at").alias("last_at"),
+        F.max(F.col("path") == "/checkout").alias("_checkout"))
+    return visitors.filter((F.col("n_page_views") >= least_views) & ~F.col("_checkout")).drop("_checkout")
