@@ -99,6 +99,8 @@ def merged_lengths(table: MergeTable, words: list[bytes]) -> np.ndarray:
 def token_lengths(table: MergeTable, texts: pa.Array, at_once: int = 100_000) -> np.ndarray:
     """Tokens of each text (null: none); strings of special tokens count as one token each."""
     strings, codes, starts = split_pieces(texts)
+    distinct = pa.array(strings, pa.string()).dictionary_encode()
+    strings, codes = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()[codes]
     numbers: dict[str, int] = {}
     found, owner, length = [], [], np.zeros(len(strings), dtype=np.int64)
     for i, string in enumerate(strings):

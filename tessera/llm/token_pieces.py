@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, islice
+from functools import cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,17 @@ CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,])|(?<=[.,])(?=\n)")
 
 
 def split_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """(strings, codes, starts): text i is ``strings[c] for c in codes[starts[i]:starts[i + 1]]``, joined."""
+    """(strings, codes, starts): text i is ``strings[c] for c in codes[starts[i]:starts[i + 1]]``, joined.
+
+    A string may be listed more than once.
+    """
     words = split_words(texts, lambda t: pc.split_pattern(t, " "))
     n, codes, starts = len(words.vocabulary), words.codes.astype(np.int64), words.starts
     if not len(words):
         return [], codes, starts
-    loose = np.fromiter((not w or w[0].isspace() or w[-1].isspace() for w in words.vocabulary), dtype=bool, count=n)
+    own = pa.array(words.vocabulary, pa.string())
+    inner = pc.binary_length(pc.utf8_trim_whitespace(own)).to_numpy()
+    loose = (inner == 0) | (inner < pc.binary_length(own).to_numpy())
     whole = np.flatnonzero(words.per_text(loose[codes].astype(np.int64)))
     first = np.zeros(len(codes), dtype=bool)
     first[starts[:-1]] = True
@@ -50,37 +57,48 @@ def _without_punctuation(strings: list[str], codes: np.ndarray, starts: np.ndarr
     Strings that no code uses are dropped.
     """
     used = np.bincount(codes, minlength=len(strings)) > 0
-    numbers: dict[str, int] = {}
-    parts, sizes = [], np.zeros(len(strings), dtype=np.int64)
+    parts: list[str] = []
+    sizes = np.zeros(len(strings), dtype=np.int64)
     for i in np.flatnonzero(used).tolist():
         string = strings[i]
-        own = CUTS.split(string) if "," in string or "." in string else (string,)
-        sizes[i] = len(own)
-        parts.extend([numbers.setdefault(part, len(numbers)) for part in own])
+        if "," in string or "." in string:
+            cut = CUTS.split(string)
+            sizes[i] = len(cut)
+            parts += cut
+        else:
+            parts.append(string)
+    sizes[used & (sizes == 0)] = 1
     begins = np.cumsum(sizes) - sizes
     length = sizes[codes]
     ends = np.cumsum(length)
     places = np.repeat(begins[codes] - (ends - length), length) + np.arange(ends[-1])
-    return list(numbers), np.array(parts, dtype=np.int64)[places], np.r_[0, ends][starts]
+    return parts, places, np.r_[0, ends][starts]
+
+
+@cache
+def _tokenizer(path: str):
+    """The tokenizer of a file, read once by each Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 class PieceEncoder:
     """Token ids of many texts by a tokenizer file of the tokenizers library, without added special tokens."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _tokenizer(path)
         normalizer = self.tokenizer.normalizer
         self.ignores_case = bool(normalizer) and normalizer.normalize_str("AZ") == "az"
         self._forget()
 
     def _forget(self) -> None:
         """Start anew with the strings whose ids are known from earlier texts."""
-        self.places: dict[str, int] = {}
+        self.places: defaultdict[str, int] = defaultdict(count().__next__)  # numbers a string when it is first looked up
         self.sizes, self.ids = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint32)]
 
     def encode(self, texts: pa.Array, end_id: int, at_once: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,7 +109,7 @@ class PieceEncoder:
         places, before = self.places, len(self.places)
         if self.ignores_case:
             strings = [s.lower() if s.isascii() and s[1:].isalpha() else s for s in strings]
-        plain = np.fromiter((places.setdefault(s, len(places)) for s in strings), dtype=np.int64, count=len(strings))
+        plain = np.fromiter(map(places.__getitem__, strings), dtype=np.int64, count=len(strings))
         codes = plain[codes] if len(codes) else codes
         new = list(islice(places, before, None))
         for i in range(0, len(new), 5_000):
