@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera import session
 from tessera.operators import eventlog, graph, ordering
+from tessera.operators.grouping import symmetrize
 from tessera.sources.accesslog import REQUEST_COLUMNS, parse_access_log, path_of
 from tessera.sources.tables import read_table
 
@@ -328,9 +329,11 @@ def visitor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def covisit_edges(paths: DataFrame) -> DataFrame:
-    pairs = eventlog.co_member_pairs(paths, "ip_address", "path")
-    return pairs.groupBy(F.col("path_a").alias("from_path"), F.col("path_b").alias("into_path")).agg(
-        F.count(F.lit(1)).alias("n_visitors"))
+    """Visitors of every two pages, counted once for both directions."""
+    pairs = eventlog.co_member_pairs(paths, "ip_address", "path").filter("path_a < path_b")
+    counts = pairs.groupBy("path_a", "path_b").agg(F.count(F.lit(1)).alias("n_visitors"))
+    return symmetrize(counts, [{"from_path": a, "into_path": b, "n_visitors": "n_visitors"}
+                               for a, b in (("path_a", "path_b"), ("path_b", "path_a"))])
 
 
 def covisit_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
