@@ -13,6 +13,8 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,13 @@ LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…¡¿"
-PUNCTUATION_BEFORE = PUNCTUATION.replace("$", "").replace("@", "")
-SUSPICIOUS = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+]|.*(.)\1\1|\w(?:[.\-_*]\w)+$)")
+# Punctuation that stands for no letter.
+MARKS = "".join(c for c in PUNCTUATION if c not in LOOK_ALIKES)
+SUSPICIOUS = re.compile(r"[0-9@$!|+.\-_*]|(.)\1", re.S)
+DOUBLED = re.compile(r"(.)\1", re.S)
+SEPARATOR_RUN = re.compile(r"[ .\-_*]+")
+NUMBER = re.compile(r"\d[\d.,:/\-]*")
+SYMBOL_RUN = re.compile(r"([@$!|+])\1*")
 # Costs (negative log-probabilities) of the channel's changes.
 SWAPPED, REPEATED, SEPARATED, BOUNDARY = 1.0, 0.5, 0.5, 3.0
 
@@ -37,6 +44,7 @@ STEMS = (4, 5, 6)
 TOP = 3
 
 
+@cache
 def _symbol(point: int) -> int:
     char = chr(point).lower()[:1]
     return ord(char) - 96 if "a" <= char <= "z" else 27 + ord(char) % 37 if char.isalpha() else 0
@@ -73,28 +81,31 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log((cube + 5 * backed_off) / (cube.sum(axis=2, keepdims=True) + 5)).astype(np.float32)
 
 
-def _readings(word: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of equal characters, what it may stand for and at which cost."""
+def _readings(word: str, shorten: bool) -> Iterator[list[tuple[str, float]]]:
+    """For each run of equal characters, what it may stand for and at which cost.
+
+    A run of two may stand for one letter only if ``shorten`` is set; a longer one always may.
+    """
     for run in re.finditer(r"(.)\1*", word, re.S):
         char, n = run[1], len(run[0])
         if char in SEPARATORS:
             yield [("", SEPARATED * n), (" ", BOUNDARY)]
             continue
         letters = [(c, SWAPPED * n) for c in LOOK_ALIKES.get(char, "")] or [(char, 0.0)]
-        yield [(c * k, cost + REPEATED * (n - k)) for c, cost in letters for k in range(1 if n > 2 else n, min(n, 2) + 1)]
+        yield [(c * k, cost + REPEATED * (n - k)) for c, cost in letters for k in range(1 if n > 2 or shorten else n, min(n, 2) + 1)]
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: np.ndarray, shorten: bool = False) -> str:
     """The likeliest plain spelling of a lower-case word or of letters with separators between them."""
     best = {(0, 0): (0.0, "")}
-    for options in [*_readings(word), [(" ", 0.0)]]:
+    for options in [*_readings(word, shorten), [(" ", 0.0)]]:
         reached: dict[tuple[int, int], tuple[float, str]] = {}
         for (first, second), (cost, text) in best.items():
             for letters, price in options:
                 a, b, total = first, second, cost + price
                 for c in letters:
                     s = _symbol(ord(c))
-                    total -= float(model[a, b, s])
+                    total -= model.item(a, b, s)
                     a, b = b, s
                 if (a, b) not in reached or total < reached[a, b][0]:
                     reached[a, b] = (total, text + letters)
@@ -106,16 +117,40 @@ def stems(word: str) -> set[str]:
     return {word, *(word[:n] for n in STEMS if len(word) > n)}
 
 
+def spellings(word: str, model: np.ndarray) -> list[str]:
+    """Plain words that a lower-case word, or letters with separators between them, may stand for.
+
+    Symbols at either end are read as letters and also left out, since "a$$" ends in letters and
+    "great!" does not; parts between separators are read joined as well, and doubled letters as two
+    and as one.  Numbers stand for themselves.
+    """
+    core = word.strip(PUNCTUATION)
+    if not SUSPICIOUS.search(word) or NUMBER.fullmatch(core):
+        return [core]
+    start = word.find(core)
+    end = start + len(core)
+    # Readings with more symbols at the end than the longest stem has letters share all their stems.
+    ends = [end, *(run.end() for run in islice(SYMBOL_RUN.finditer(word, end), STEMS[-1]))]
+    found = {core}
+    for part in {word[a:b] for a in (0, start) for b in ends}:
+        for letters in {part, SEPARATOR_RUN.sub("", part)}:
+            plain, pairs = letters.isalpha(), len(DOUBLED.findall(letters))
+            found.update([letters] if plain else restore(letters, model).split())
+            if pairs:
+                found.update([DOUBLED.sub(r"\1", letters)] if plain and pairs == 1 else restore(letters, model, shorten=True).split())
+    return list(found)
+
+
 def read_words(texts: pa.Array, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
     """Distinct (text, reading) pairs of a batch, and the restored words of each reading.
 
-    A reading is one distinct word of the batch, or a run of at least three single letters that
-    stand apart, read as a whole.
+    A reading is one distinct word of the batch, or a run of at least three single letters or
+    look-alikes that stand apart, read as a whole.
     """
     words = split_words(texts)
-    plain = [w.lower().lstrip(PUNCTUATION_BEFORE).rstrip(PUNCTUATION) for w in words.vocabulary]
+    plain = [w.lower().strip(MARKS) for w in words.vocabulary]
     text_of, codes = words.text_of_word(), words.codes.astype(np.int64)
-    single = np.fromiter((len(w) == 1 for w in plain), dtype=bool, count=len(plain))[codes]
+    single = np.fromiter((len(w.strip(PUNCTUATION) or w) == 1 for w in plain), dtype=bool, count=len(plain))[codes]
     follows = np.r_[False, single[:-1] & (text_of[1:] == text_of[:-1])] if len(codes) else single
     starts = np.flatnonzero(single & ~follows)
     ends = np.flatnonzero(single & ~np.r_[(single & follows)[1:], False]) + 1
@@ -123,8 +158,7 @@ def read_words(texts: pa.Array, characters: np.ndarray) -> tuple[np.ndarray, np.
     runs = {}
     extra = [(text_of[a], runs.setdefault(" ".join(plain[c] for c in codes[a:b]), len(plain) + len(runs)))
              for a, b in zip(starts[long], ends[long])]
-    readings = [restore(w, characters).split() if SUSPICIOUS.match(w) else [w] for w in plain]
-    readings += [restore(w, characters).split() for w in runs]
+    readings = [spellings(w, characters) for w in [*plain, *runs]]
     pairs = np.r_[text_of * len(readings) + codes, np.array([t * len(readings) + c for t, c in extra], dtype=np.int64)]
     pairs = np.unique(pairs)
     return pairs // len(readings), pairs % len(readings), readings

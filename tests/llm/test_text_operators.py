@@ -59,6 +59,21 @@ def test_disguised_words_are_restored(spark):
     assert [toxicity.restore(w, model) for w in ("1d10t", "m0r0n", "idiooooot", "i d i o t", "i.d.i.o.t")] == ["idiot", "moron", "idiot", "idiot", "idiot"]
 
 
+def test_texts_with_only_disguised_insults_score_as_toxic(spark):
+    # Made-up texts and labels.
+    rng = random.Random(4)
+    plain = "the garden has a well and his hat is on the old table as we said this morning at dinner".split()
+    insults = ["idiot", "moron", "ass", "shit"]
+    texts = [" ".join([*rng.choices(plain, k=20), *([insults[i // 4 % 4]] if i % 4 == 0 else []), *rng.choices(plain, k=5)]) for i in range(800)]
+    rows = docs(spark, texts)
+    model = toxicity.fit_toxicity(rows, spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(800)], "doc_id long, quality int, toxic int"))
+    disguised = ["mo-ron", "idi.ot", "mmoorroonn", "a$$", "a$$!", "@ss", "sh!+", "$hit", "!diot", "i d ! o t", "i d i o t!", "m0r0n"]
+    clean = ["well-said", "hat!", "$455", "| 5 |", "dinner..."]
+    scored = spark.createDataFrame([(w, f"the old {w} is on the table") for w in disguised + clean], "word string, text string")
+    scores = {r.word: r.score for r in scored.select("word", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()}
+    assert [w for w in disguised if scores[w] < 0.5] == [] and [w for w in clean if scores[w] >= 0.5] == []
+
+
 @pytest.mark.parametrize("job, label, least", [(document_toxicity, "toxic", 0.75), (document_quality, "quality", 0.85)])
 def test_held_out_ranking(spark, root, job, label, least):
     labels = spark.read.parquet(f"{root}/sf0.01/labels.parquet")
