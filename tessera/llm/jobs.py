@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, near_vectors, packing, quality, simhash, token_counts, token_files, toxicity
+from tessera.llm import contamination, mixing, near_vectors, packing, quality, simhash, token_counts, token_files, toxicity
 from tessera.llm.labelled import fold
 from tessera.sources.tables import read_table, stored
 
@@ -79,3 +79,12 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links, component and representative of every embedding, among embeddings of its label."""
     return near_vectors.link_near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    docs = read_table(spark, base_dir, "documents", "doc_id", "text")
+    found = contamination.find_test_items(docs, read_table(spark, base_dir, "benchmark", "item_id", "text"))
+    n_hit, items = contamination.hit_words(F.col("found.hits")), F.array_sort("found.items")
+    return found.select("doc_id", F.col("found.n_words").alias("n_words"), n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("found.hits") > 0).alias("contaminated"))
