@@ -20,8 +20,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-def stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` under the shared work folder and return the table read back from storage."""
+def stored(df: DataFrame, spark: SparkSession, name: str, *by: str) -> DataFrame:
+    """Write ``df`` under the shared work folder, split by the columns ``by``, and return the table read back from storage."""
     path = session.work_path(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.parquet(path)
