@@ -65,6 +65,11 @@ def _merged(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"))
 
 
+def _halvings(path: Column) -> Column:
+    """How often a piece is halved until single turns are left."""
+    return F.when(F.size(path) > 1, F.length(F.bin(F.size(path) - 1))).otherwise(0)
+
+
 def _halves(pieces: DataFrame, height: int) -> DataFrame:
     halves = F.array(F.slice("path", 1, height), F.slice("path", height + 1, height))
     return pieces.select(F.explode(halves).alias("path"), "conv_id", "n_convs")
@@ -81,19 +86,19 @@ def prefix_trie(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     spark = conversations.sparkSession
     paths = stored(conversations.filter("conv_id is not null").select("conv_id", _named_path(F.col("turns")).alias("path")), spark, "conversation-paths")
-    whole = stored(_merged(paths.withColumn("n_convs", F.lit(1).cast("long"))), spark, "distinct-conversations")
-    longest = whole.agg(F.max(F.size("path"))).first()[0] or 1
-    heights = [1 << i for i in reversed(range((longest - 1).bit_length()))]
+    whole = stored(_merged(paths.withColumn("n_convs", F.lit(1).cast("long"))).withColumn("halvings", _halvings(F.col("path"))),
+                   spark, "distinct-conversations", "halvings")
+    heights = [1 << i for i in reversed(range(whole.agg(F.max("halvings")).first()[0] or 0))]
     cut: dict[int, DataFrame] = {}
 
-    def pieces(above: int, upto: int) -> DataFrame:
-        """Pieces longer than ``above`` turns, up to ``upto``, of all that has been cut so far."""
-        size = F.size("path")
-        return _merged(_union([whole, *[_halves(p, h) for h, p in cut.items()]]).filter((size > above) & (size <= upto)))
+    def pieces(halvings: int) -> DataFrame:
+        """Pieces, of all that has been cut so far, that have so many halvings to go."""
+        halves = [_halves(p, h).withColumn("halvings", _halvings(F.col("path"))) for h, p in cut.items()]
+        return _merged(_union([whole, *halves]).filter(F.col("halvings") == halvings))
 
     for height in heights:
-        cut[height] = stored(pieces(height, 2 * height), spark, f"pieces-above-{height}")
-    single = pieces(0, 1).select(F.col("path")[0].alias("_n"), "conv_id", "n_convs").select("_n.*", "conv_id", "n_convs")
+        cut[height] = stored(pieces(height.bit_length()), spark, f"pieces-above-{height}")
+    single = pieces(0).select(F.col("path")[0].alias("_n"), "conv_id", "n_convs").select("_n.*", "conv_id", "n_convs")
     nodes = stored(single, spark, "trie-nodes")
     children = nodes.filter("parent is not null").groupBy(F.col("parent").alias("name")).agg(F.count(F.lit(1)).alias("n_children"))
     nodes = stored(nodes.join(children, "name", "left").fillna(0, ["n_children"]), spark, "trie-nodes-with-children")
