@@ -24,4 +24,4 @@ def stored(df: DataFrame, spark: SparkSession, name: str, *by: str) -> DataFrame
     """Write ``df`` under the shared work folder, split by the columns ``by``, and return the table read back from storage."""
     path = session.work_path(spark, name)
     df.write.partitionBy(*by).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # an empty table split by columns has no files to tell its schema
