@@ -23,6 +23,8 @@ from tessera.sources.tables import stored
 
 PATH = "array<struct<name: binary, parent: binary, depth: int, words: long>>"
 NODE = ["name", "parent", "depth"]
+#: Height of the upper trie that was cut off right above a node: the largest power of two that divides its depth.
+CUT_AT = "depth & -depth"
 
 
 def conversation_turns(rows: DataFrame) -> DataFrame:
@@ -101,18 +103,18 @@ def prefix_trie(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     single = pieces(0).select(F.col("path")[0].alias("_n"), "conv_id", "n_convs").select("_n.*", "conv_id", "n_convs")
     nodes = stored(single, spark, "trie-nodes")
     children = nodes.filter("parent is not null").groupBy(F.col("parent").alias("name")).agg(F.count(F.lit(1)).alias("n_children"))
-    nodes = stored(nodes.join(children, "name", "left").fillna(0, ["n_children"]), spark, "trie-nodes-with-children")
+    nodes = nodes.join(children, "name", "left").fillna(0, ["n_children"]).withColumn("cut_at", F.expr(CUT_AT))
+    nodes = stored(nodes, spark, "trie-nodes-with-children", "cut_at")
 
     sums = [F.sum(c).alias(c) for c in ("n_leaves", "saved_tokens")]
-    totals = [nodes.select(*NODE, (F.col("n_children") == 0).cast("long").alias("n_leaves"),
+    totals = [nodes.select(*NODE, "cut_at", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
                            ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))]
     for height in reversed(heights):
-        # trees are cut at this height above the nodes whose depth is an odd multiple of it
-        hanging = (_union(totals).filter(F.col("depth") % (2 * height) == height)
+        hanging = (_union(totals).filter(F.col("cut_at") == height)
                    .groupBy(F.col("parent").alias("_cut")).agg(*sums))
         upper = cut[height].select(F.slice("path", 1, height).alias("_path")).distinct().withColumn("_cut", F.element_at("_path", -1)["name"])
         grafted = hanging.join(upper, "_cut").select(F.explode("_path").alias("_n"), "n_leaves", "saved_tokens").select("_n.*", "n_leaves", "saved_tokens")
-        totals.append(stored(grafted.groupBy(*NODE).agg(*sums), spark, f"grafted-above-{height}"))
+        totals.append(stored(grafted.groupBy(*NODE).agg(*sums).withColumn("cut_at", F.expr(CUT_AT)), spark, f"grafted-above-{height}", "cut_at"))
 
     parents = nodes.select(F.col("name").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     found = nodes.join(_union(totals).groupBy("name").agg(*sums), "name").join(parents, "parent", "left")
