@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.token_pieces import PieceEncoder
+from tessera.llm.token_pieces import piece_encoder
 from tessera.llm.word_batches import slices
 from tessera.sources.tables import stored
 
@@ -64,7 +64,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
     integers) and ids_crc32.  A null or empty text is one piece that holds the end id alone.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = PieceEncoder(tokenizer_path), TaskContext.get().partitionId() << 40
+        encoder, number = piece_encoder(tokenizer_path), TaskContext.get().partitionId() << 40
         for ids_of_docs, texts in (part for batch in batches for part in slices(batch.column(0), batch.column(1))):
             done = 0
             for ids, lengths in encoder.encode(texts, end_id, at_once=1 << 18):

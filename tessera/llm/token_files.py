@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.token_pieces import PieceEncoder
+from tessera.llm.token_pieces import piece_encoder
 from tessera.session import work_path
 from tessera.sources.tables import stored
 
@@ -139,7 +139,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, text_co
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        number, encoder = TaskContext.get().partitionId(), PieceEncoder(tokenizer_path)
+        number, encoder = TaskContext.get().partitionId(), piece_encoder(tokenizer_path)
         name, n_docs, n_tokens = f"part-{number:06d}-{uuid.uuid4().hex}.zst", 0, 0
         with store.open_output_stream(f"{root}/{name}", compression=None) as sink:
             file = TokenFileWriter(sink, encoder.tokenizer.get_vocab_size() > 1 << 16 or end_id >= 1 << 16)

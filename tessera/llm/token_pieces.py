@@ -22,7 +22,10 @@ from tessera.llm.word_batches import split_words
 
 
 REMEMBERED = 500_000  # strings whose ids an encoder keeps for the next texts; more only costs memory
-CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,])|(?<=[.,])(?=\n)")
+# a capital dotted I is lower-cased to a letter and a mark, which may join what follows
+CUTS = re.compile(r"(?<=[^\W\d_\u0130])(?=[.,])|(?<=[.,])(?=\n)")
+#: Encoded whole and in pieces, this text shows whether a tokenizer file allows the cuts made here.
+PROBE = "One, two. Three's a crowd,\nof. 12 4.5 \u00c9t\u00e9, \u6f22\u5b57 end."
 
 
 def split_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -75,9 +78,7 @@ def _without_punctuation(strings: list[str], codes: np.ndarray, starts: np.ndarr
     return parts, places, np.r_[0, ends][starts]
 
 
-@cache
 def _tokenizer(path: str):
-    """The tokenizer of a file, read once by each Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
     from tokenizers import Tokenizer
 
@@ -88,10 +89,17 @@ def _tokenizer(path: str):
 
 
 class PieceEncoder:
-    """Token ids of many texts by a tokenizer file of the tokenizers library, without added special tokens."""
+    """Token ids of many texts by a tokenizer file of the tokenizers library, without added special tokens.
+
+    Files whose tokens may span the blanks or stops at which texts are cut are refused.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = _tokenizer(path)
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        strings, codes, _ = split_pieces(pa.array([PROBE]))
+        if [i for c in codes for i in ids(strings[c])] != ids(PROBE):
+            raise ValueError(f"{path} is a tokenizer whose tokens span words")
         normalizer = self.tokenizer.normalizer
         self.ignores_case = bool(normalizer) and normalizer.normalize_str("AZ") == "az"
         self._forget()
@@ -116,8 +124,8 @@ class PieceEncoder:
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(new[i:i + 5_000], add_special_tokens=False)]
             self.sizes.append(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
             self.ids.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(self.sizes[-1].sum())))
-        size = np.concatenate(self.sizes)
-        known = np.concatenate([*self.ids, np.array([end_id], dtype=np.uint32)])
+        self.sizes, self.ids = [np.concatenate(self.sizes)], [np.concatenate(self.ids)]
+        size, known = self.sizes[0], np.append(self.ids[0], np.uint32(end_id))
         begins = np.r_[0, np.cumsum(size)]  # the last is where the end id lies
         tokens = np.r_[0, np.cumsum(size[codes])][starts]
         first = 0
@@ -128,3 +136,9 @@ class PieceEncoder:
             before = np.cumsum(length) - length
             yield known[np.repeat(begins[own] - before, length) + np.arange(length.sum())], np.diff(tokens[first:last + 1]) + 1
             first = last
+
+
+@cache
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a file, which each Python worker makes once and keeps, with the pieces it knows, for its next tasks."""
+    return PieceEncoder(path)
