@@ -33,7 +33,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float = 0
     keep their row and pass nothing on.  Returns (node, rank).
     """
     out_deg = edges.groupBy(src).agg(F.count(F.lit(1)).alias("_out"))
-    e = edges.select(src, dst).join(out_deg, src)
+    e = _cut(edges.select(src, dst).join(out_deg, src))
     ranks = nodes.select(F.col(node).alias("_n"), F.lit(1.0).alias("rank"))
     for i in range(rounds):
         share = (e.join(ranks.withColumnRenamed("_n", src), src)

@@ -242,15 +242,20 @@ def article_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.join(same, "out_degree").select("page_id", "out_degree", "in_degree", "n_pages_same_out")
 
 
+def article_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes of the link graph and the links whose two ends are both nodes."""
+    nodes, links = link_graph(spark, data_dir)
+    return nodes, links.join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst")
+
+
 def article_pagerank(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
-    nodes, edges = link_graph(spark, data_dir)
+    nodes, edges = article_edges(spark, data_dir)
     return graph.pagerank(nodes, edges, rounds).select(F.col("node").alias("page_id"), "rank")
 
 
 def undirected_article_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    nodes, edges = link_graph(spark, data_dir)
-    inner = edges.join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi")
-    return nodes, graph.undirected(inner)
+    nodes, edges = article_edges(spark, data_dir)
+    return nodes, graph.undirected(edges)
 
 
 def article_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +266,7 @@ def article_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_neighborhood(spark: SparkSession, data_dir: str, n_seeds: int = 10) -> DataFrame:
-    nodes, edges = link_graph(spark, data_dir)
+    _nodes, edges = article_edges(spark, data_dir)
     ind = edges.groupBy(F.col("dst").alias("seed")).agg(F.count(F.lit(1)).alias("_in"))
     seeds = ind.orderBy(F.col("_in").desc(), "seed").limit(n_seeds).select("seed")
     one = seeds.join(edges.withColumnRenamed("src", "seed"), "seed").select("seed", F.col("dst").alias("page_id"))

@@ -95,7 +95,7 @@ def report_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (sightings(spark, data_dir).filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
+    return (sightings(spark, data_dir).filter("abs(lng) < double('inf') and abs(lat) < double('inf')")
             .withColumn("lng", F.col("lng").cast("double")).withColumn("lat", F.col("lat").cast("double")))
 
 
@@ -223,11 +223,10 @@ END_OF_OPEN_PERIOD = "2026-12-31"
 
 
 def park_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _parks(spark, data_dir)
-    beg = F.try_to_date(F.col("beg_date"), "yyyy-MM-dd")
-    end = F.coalesce(F.try_to_date(F.col("end_date"), "yyyy-MM-dd"), F.lit(END_OF_OPEN_PERIOD).cast("date"))
-    return p.select("park_id", "city", "state_id", "country_id", beg.alias("beg"), end.alias("end")).filter(
-        F.col("beg").isNotNull())
+    """Active periods of parks; those with a date that does not parse, or that end before they begin, are left out."""
+    beg, end = (F.try_to_date(c, "yyyy-MM-dd") for c in (F.col("beg_date"), F.coalesce("end_date", F.lit(END_OF_OPEN_PERIOD))))
+    return (_parks(spark, data_dir).select("park_id", "city", "state_id", "country_id", beg.alias("beg"), end.alias("end"))
+            .filter("beg <= end"))
 
 
 def city_park_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tessera.sources.tables import read_table
 
 
 def letter_words(text: Column) -> Column:
-    """Lower-cased runs of letters."""
-    return F.filter(F.split(F.lower(text), r"\P{L}+"), lambda w: w != "")
+    """Runs of letters, lower-cased once found: some capitals turn into a letter and a mark."""
+    return F.transform(F.filter(F.split(text, r"\P{L}+"), lambda w: w != ""), F.lower)
 
 
 def name_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
