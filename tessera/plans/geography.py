@@ -453,7 +453,7 @@ def team_route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_edges(areas: DataFrame) -> DataFrame:
-    """``areas`` with ``edges``, the straight edges (x1, y1, x2, y2) of all their usable rings.
+    """``areas`` with ``edges``, the straight edges (x1, y1, x2, y2) of all their usable rings, and ``n_rings``, how many these are.
 
     A ring may repeat its first corner at the end; one with fewer than three corners or a null in it is left out.
     """
@@ -461,7 +461,8 @@ def area_edges(areas: DataFrame) -> DataFrame:
         r -> if(size(r) > 1 and r[0] = r[size(r) - 1], slice(r, 1, size(r) - 1), r))""")
     edges = F.expr("""flatten(transform(filter(_rings, r -> size(r) >= 3), r -> transform(r, (c, i) -> struct(
         c.lng as x1, c.lat as y1, r[(i + 1) % size(r)].lng as x2, r[(i + 1) % size(r)].lat as y2))))""")
-    return areas.withColumn("_rings", opened).withColumn("edges", edges).drop("_rings")
+    n_rings = F.coalesce(F.expr("size(filter(_rings, r -> size(r) >= 3))"), F.lit(0))
+    return areas.withColumn("_rings", opened).withColumn("edges", edges).withColumn("n_rings", F.greatest(n_rings, F.lit(0))).drop("_rings")
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
