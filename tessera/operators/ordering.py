@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import stored
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -57,6 +59,35 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], out_col: str = "ro
             .drop("_part", "_local", "_offset"))
 
 
+def sums_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **sums: Column | str) -> DataFrame:
+    """``df`` with one column per name in ``sums``: the total of its expression over all earlier rows of the group.
+
+    Rows are cut into ranges of the order.  A range adds up its own rows, and a sum over the few ranges of a group supplies
+    what lies before, so that no task ever orders a whole group.  The order must be total within a group.
+    """
+    order_cols, names = _cols(order), list(sums)
+    sizes = df.withColumns({f"_of_{n}": F.col(c) if isinstance(c, str) else c for n, c in sums.items()})
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(sizes.repartitionByRange(parts, *keys, *order_cols).withColumn("_part", F.spark_partition_id()), df.sparkSession, "ranges")
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, "_part").agg(*[F.sum(f"_of_{n}").alias(f"_of_{n}") for n in names])
+    before = totals.select(*keys, "_part", *[F.coalesce(F.sum(f"_of_{n}").over(earlier), F.lit(0)).alias(f"_before_{n}") for n in names])
+    within = Window.partitionBy(*keys, "_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumns({f"_within_{n}": F.coalesce(F.sum(f"_of_{n}").over(within), F.lit(0)) for n in names})
+    return summed.join(before, [*keys, "_part"]).select(*df.columns, *[(F.col(f"_before_{n}") + F.col(f"_within_{n}")).alias(n) for n in names])
+
+
+def rank_all(df: DataFrame, value: str) -> DataFrame:
+    """``df`` with ``rank`` and ``dense_rank`` by falling ``value`` over the whole table; ties share both.
+
+    Only the distinct values are put in order, each with its number of rows.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = sums_before(counts, [], [F.desc(value)], rank="_n", dense_rank=F.lit(1))
+    return df.join(ranks.select(value, F.col("rank") + 1, F.col("dense_rank") + 1).toDF(value, "rank", "dense_rank"), value).select(
+        *df.columns, "rank", "dense_rank")
+
+
 def extreme_record(df: DataFrame, keys: Sequence[str], metric: Column | str, payload: Sequence[str],
                    largest: bool = True, tie_break: Sequence[Column | str] = ()) -> DataFrame:
     """The row holding each group's largest (or smallest) numeric ``metric``.

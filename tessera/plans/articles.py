@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geo
+from tessera.functions.hashing import uniform
 from tessera.operators import graph, ordering, text
 from tessera.sources.tables import read_table, stored
 
@@ -276,6 +277,21 @@ def article_neighborhood(spark: SparkSession, data_dir: str, n_seeds: int = 10)
     return hops.groupBy("seed", "page_id").agg(F.min("hops").cast("int").alias("hops"))
 
 
+def linked_page_sample(spark: SparkSession, data_dir: str, rate: float = 0.1) -> DataFrame:
+    """A tenth of the articles, chosen by a hash of their ids, all articles linked to or from them, and the links among these."""
+    nodes, edges = article_edges(spark, data_dir)
+    edges = graph._cut(edges)
+    seeds = nodes.filter(uniform(F.col("node").cast("string")) < rate)
+    out = edges.join(seeds.withColumnRenamed("node", "src"), "src", "left_semi").select(F.col("dst").alias("node"))
+    into = edges.join(seeds.withColumnRenamed("node", "dst"), "dst", "left_semi").select(F.col("src").alias("node"))
+    pages = graph._cut(seeds.unionByName(out).unionByName(into).distinct())
+    links = (edges.join(pages.withColumnRenamed("node", "src"), "src", "left_semi").join(pages.withColumnRenamed("node", "dst"), "dst", "left_semi")
+             .groupBy(F.col("src").alias("node")).agg(F.sort_array(F.collect_list("dst")).alias("links")))
+    return pages.join(links, "node", "left").select(
+        F.col("node").alias("page_id"), (uniform(F.col("node").cast("string")) < rate).alias("is_seed"),
+        F.coalesce("links", F.array().cast("array<bigint>")).alias("links"))
+
+
 def triangle_counts(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Triangles per node: edges oriented from lower to higher (degree, id), wedges closed by a join."""
     both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(

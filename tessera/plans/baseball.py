@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera import session
 from tessera.functions.hashing import composite_key, uniform
+from tessera.functions.odds import binomial_tails
 from tessera.operators import graph, grouping, models, ordering, stats
 from tessera.sources.tables import read_table, stored
 
@@ -611,3 +612,12 @@ def merge_weighted_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
     s = (parts.join(tot.select(*keys, "w_mean"), keys).groupBy(*keys)
          .agg((F.sum("S") + F.sum(F.col("W") * (F.col("M") - F.col("w_mean")) ** 2)).alias("_S")))
     return tot.join(s, keys).select(*keys, "n", "n_parts", "weight", "w_mean", (F.col("_S") / F.col("weight")).alias("w_var"))
+
+
+def season_luck_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of as many hits or more, and as many or fewer, as each season had, if every at-bat followed the career average."""
+    lines = season_lines(_batting(spark, data_dir)).filter("AB > 0 and H between 0 and AB").select("player_id", "year_id", "H", "AB")
+    careers = lines.groupBy("player_id").agg(F.sum("H").alias("_h"), F.sum("AB").alias("_ab"))
+    p_high, p_low = binomial_tails(F.col("H"), F.col("AB"), F.col("_h") / F.col("_ab"), (F.col("_ab") - F.col("_h")) / F.col("_ab"))
+    return lines.join(careers, "player_id").select(
+        "player_id", "year_id", "H", "AB", (F.col("_h") / F.col("_ab")).alias("career_avg"), p_high.alias("p_high"), p_low.alias("p_low"))
