@@ -9,11 +9,14 @@ assigned to exactly one cell, so each pair is examined once and found once.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import EARTH_RADIUS_M, haversine_m
+from tessera.sources.tables import stored
 
 
 def _grid(radius_m: float) -> tuple[int, float]:
@@ -45,16 +48,17 @@ def _disk_cells(lng: F.Column, lat: F.Column, radius_m: float, n_lng: int, size:
 
 
 def distance_join(points: DataFrame, sites: DataFrame, radius_m: float,
-                  p_lng: str = "lng", p_lat: str = "lat", s_lng: str = "s_lng", s_lat: str = "s_lat") -> DataFrame:
-    """All (point, site) pairs within ``radius_m`` metres, with ``distance_m``.
+                  p_lng: str = "lng", p_lat: str = "lat", s_lng: str = "s_lng", s_lat: str = "s_lat",
+                  on: Sequence[str] = ()) -> DataFrame:
+    """All (point, site) pairs within ``radius_m`` metres, with ``distance_m``, that agree in the columns ``on``.
 
-    ``sites`` is the side exploded into cells; its columns must not clash with ``points``.
+    ``sites`` is the side exploded into cells; its other columns must not clash with ``points``.
     """
     n_lng, size = _grid(radius_m)
     p = points.withColumn("_cell", _cell_of(F.col(p_lng), F.col(p_lat), n_lng, size))
     s = sites.withColumn("_cell", F.explode(_disk_cells(F.col(s_lng), F.col(s_lat), radius_m, n_lng, size)))
     d = haversine_m(F.col(p_lng), F.col(p_lat), F.col(s_lng), F.col(s_lat))
-    return (p.join(s, "_cell").withColumn("distance_m", d).filter(F.col("distance_m") <= radius_m).drop("_cell"))
+    return (p.join(s, ["_cell", *on]).withColumn("distance_m", d).filter(F.col("distance_m") <= radius_m).drop("_cell"))
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: str, start_radius_m: float = 50_000.0,
@@ -89,6 +93,33 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_id: str, site_id: st
     return out
 
 
+def nearest_in_time(points: DataFrame, events: DataFrame, point_id: str, at: str, event_at: str, within_s: int,
+                    ties: Sequence[str], allowed: Column, lng: str = "lng", lat: str = "lat", s_lng: str = "s_lng", s_lat: str = "s_lat") -> DataFrame:
+    """(point_id, event, distance_m): the closest event at most ``within_s`` seconds earlier or later than each point.
+
+    Ties go to the smaller gap in time, then to the columns ``ties``; ``allowed`` says which pairs count.
+    Times are cut into slots as long as the limit, so only events of three slots meet a point.  The radius starts
+    at about the distance between neighbouring sites and grows, for points still without an event, until it spans the globe.
+    """
+    slot = lambda c: F.floor(F.unix_timestamp(F.col(c).cast("timestamp")) / within_s)
+    placed = events.filter(F.col(s_lng).isNotNull() & F.col(s_lat).isNotNull()).withColumn("_slot", slot(event_at))
+    left = points.filter(F.col(lng).isNotNull() & F.col(lat).isNotNull())
+    longest = math.pi * EARTH_RADIUS_M
+    radius = longest / math.sqrt(1 + events.select(F.approx_count_distinct(F.struct(s_lng, s_lat))).first()[0])
+    gap = F.abs(F.unix_micros(F.col(at).cast("timestamp")) - F.unix_micros(F.col(event_at).cast("timestamp")))
+    found = []
+    while True:
+        near = left.withColumn("_slot", F.explode(F.sequence(slot(at) - 1, slot(at) + 1)))
+        pairs = distance_join(near, placed, min(radius, longest), lng, lat, s_lng, s_lat, on=["_slot"])
+        best = (pairs.withColumn("_gap", gap).filter((F.col("_gap") <= within_s * 1_000_000) & allowed).groupBy(point_id)
+                .agg(F.min_by(F.struct(F.struct(*events.columns).alias("event"), "distance_m"), F.struct("distance_m", "_gap", *ties)).alias("_b")))
+        found.append(stored(best.select(point_id, "_b.*"), points.sparkSession, "nearest-in-time"))
+        left = left.join(found[-1], point_id, "left_anti")
+        if radius >= longest or left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        radius *= 4
+
+
 def getis_ord(cells: DataFrame, x: str = "n", cx: str = "cx", cy: str = "cy") -> DataFrame:
     """Gi* per cell of the rectangle spanned by the occupied cells, empty cells counting zero.
 

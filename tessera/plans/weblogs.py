@@ -11,6 +11,7 @@ row is inherently as large as its history (full trails).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tessera import session
 from tessera.operators import eventlog, graph, ordering
 from tessera.operators.grouping import symmetrize
 from tessera.sources.accesslog import REQUEST_COLUMNS, parse_access_log, path_of
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stored
 
 SESSION_GAP_SECONDS = 1800
 FUNNEL_STEPS = ["/", "/search", "/cart", "/checkout"]
@@ -111,10 +112,10 @@ def visitor_trails(spark: SparkSession, data_dir: str) -> DataFrame:
                                                            s["path"].alias("path"))).alias("trail"))
 
 
-def visit_rows(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Requests with a non-null URI, each tagged with its visit's start time."""
+def visit_rows(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS, keep: Sequence[F.Column] = ()) -> DataFrame:
+    """Requests with a non-null URI, each tagged with its visit's start time; ``keep`` adds columns."""
     r = (requests(spark, data_dir).filter(F.col("uri_str").isNotNull())
-         .select("ip_address", "requested_at", path_of(F.col("uri_str")).alias("path"), "log_file", "line_no"))
+         .select("ip_address", "requested_at", path_of(F.col("uri_str")).alias("path"), "log_file", "line_no", *keep))
     return eventlog.sessionize(r, "ip_address", "requested_at", gap_seconds,
                                order=["path", "log_file", "line_no"])
 
@@ -232,18 +233,33 @@ def _param(query: F.Column, name: str) -> F.Column:
     return F.when(query.rlike(pattern), F.regexp_extract(query, pattern, 1))
 
 
-def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = requests(spark, data_dir).filter(F.col("referer").rlike(r"(?i)^https?://[^?]*\?"))
-    query = F.regexp_extract(F.col("referer"), r"\?(.*)$", 1)
-    raw = F.coalesce(_param(query, "q"), _param(query, "query"), _param(query, "p"))
-    spaced = F.regexp_replace(raw, r"\+", " ")
+def search_phrase(referer: F.Column) -> F.Column:
+    """What was searched for at the page that a referer names, or null."""
+    query = F.when(referer.rlike(r"(?i)^https?://[^?]*\?"), F.regexp_extract(referer, r"\?(.*)$", 1))
+    spaced = F.regexp_replace(F.coalesce(_param(query, "q"), _param(query, "query"), _param(query, "p")), r"\+", " ")
     decoded = F.coalesce(F.try_url_decode(F.regexp_replace(spaced, "%(?![0-9A-Fa-f]{2})", "%25")), spaced)
-    phrase = F.trim(F.regexp_replace(F.lower(decoded), r"\s+", " "))
-    p = r.select(phrase.alias("phrase"), "ip_address").filter(F.col("phrase").isNotNull() & (F.col("phrase") != ""))
+    return F.nullif(F.trim(F.regexp_replace(F.lower(decoded), r"\s+", " ")), F.lit(""))
+
+
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = requests(spark, data_dir).select(search_phrase(F.col("referer")).alias("phrase"), "ip_address").filter("phrase is not null")
     return p.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_requests"),
                                    F.count_distinct("ip_address").alias("n_visitors"))
 
 
+def search_phrase_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per search phrase, and how many of them go on to the checkout from the request that brought the phrase."""
+    v = visit_rows(spark, data_dir, keep=[search_phrase(F.col("referer")).alias("phrase")])
+    place, visit = F.struct("requested_at", "path", "log_file", "line_no"), ["ip_address", "visit_start"]
+    steps = v.filter("phrase is not null or path = '/checkout'").withColumn("place", place)
+    steps = stored(steps.select(*visit, "phrase", "path", "place"), spark, "phrase-steps")
+    carried = steps.filter("phrase is not null").groupBy(*visit, "phrase").agg(F.min("place").alias("first"))
+    checkouts = steps.filter("path = '/checkout'").groupBy(*visit).agg(F.max("place").alias("last"))
+    n, bought = F.count(F.lit(1)), F.count_if(F.col("last") >= F.col("first"))
+    return carried.join(checkouts, visit, "left").groupBy("phrase").agg(
+        n.alias("n_visits"), bought.alias("n_conversions"), (bought / n).alias("conversion_rate"))
+
+
 # --------------------------------------------------------------------------- address ranges
 
 def ip_number(ip: F.Column) -> F.Column:
