@@ -52,7 +52,7 @@ def source_targets(rows: DataFrame, weights: list[float], total: float, most: fl
     filled = F.coalesce(F.sum(limit).over(by_need.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     level = (F.sum("source_size").over(everything) * F.lit(float(total)) - filled) / F.sum("weight").over(by_need.rowsBetween(0, Window.unboundedFollowing))
     levels = sizes.withColumn("_need", limit / F.col("weight")).withColumn("_level", level)
-    common = F.min(F.when(F.col("_level") < F.col("_need"), F.struct("_need", "_level"))).over(everything)["_level"]
+    common = F.min(F.when(F.col("_level") < F.col("_need"), F.struct("_need", "_source", "_level"))).over(everything)["_level"]
     return levels.select("_source", "source_size", "weight", F.least(limit, common * F.col("weight")).alias("target"))
 
 
@@ -117,9 +117,11 @@ def mix(rows: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) ->
 def mixed_documents(docs: DataFrame, weights: list[float], total: float, most: float, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` as the mix holds them: a document is there once for each pass that takes its first word.
 
-    Columns are those of ``docs``.  Documents without words are in no mix.
+    Rows are written in the order of the mix, so every stretch of the table holds the sources close to their shares.
+    Columns are those of ``docs``, whatever their names.  Documents without words are in no mix.
     """
-    rows = stored(shuffled_rows(docs), docs.sparkSession, "mix-documents")
+    whole = docs.select("text", "doc_id", "source", F.struct(*docs.columns).alias("_doc"))
+    rows = stored(shuffled_rows(whole).drop("text", "doc_id", "source"), docs.sparkSession, "mix-documents")
     spans = mix(rows, source_targets(rows, weights, total, most), block_words)
-    copies = spans.filter("first_word = 0").groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    copies = stored(spans.filter("first_word = 0").select("_row", "slot"), docs.sparkSession, "mix-order")
+    return rows.join(copies, "_row").repartitionByRange("slot").sortWithinPartitions("slot", "_row").select("_doc.*")

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.names import unused
 from tessera.operators.graph import connected_components
 from tessera.sources.tables import stored
 
@@ -109,8 +110,7 @@ def keep_one_per_group(docs: DataFrame, text_col: str = "text", id_col: str = "d
     """
     groups = near_duplicate_groups(docs, text_col, id_col, shingle)
     first = F.min(F.struct(F.col(id_col).isNull().alias("_none"), F.col(id_col).alias("_of"), F.col("text_hash").alias("_text")))
-    kept = groups.groupBy("group").agg(first.alias("_first")).select(
-        F.xxhash64("_first._of").alias("_id"), F.col("_first._text").alias("_text"))
-    keys = ["_id", "_text"]
-    rows = docs.withColumns({"_id": F.xxhash64(id_col), "_text": F.xxhash64(text_col)})
+    keys = unused(docs, "_id", "_text")
+    kept = groups.groupBy("group").agg(first.alias("_first")).select(F.xxhash64("_first._of").alias(keys[0]), F.col("_first._text").alias(keys[1]))
+    rows = docs.withColumns(dict(zip(keys, (F.xxhash64(id_col), F.xxhash64(text_col)))))
     return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

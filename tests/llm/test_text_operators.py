@@ -140,3 +140,18 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 1 and own[0].target <= 2 * own[0].source_size
     assert abs(sum(r.target for r in targets.collect()) - 1.5 * sum(r._size for r in result)) < 1
     assert set(mixing.mixed_documents(rows, [5, 2, 1], 1.5, 2).columns) == set(rows.columns)
+
+
+def test_columns_with_helper_names_come_back_unchanged(spark):
+    own = {"_id": 7, "_text": "t", "_row": 8, "_size": "s", "_source": 9, "_shuffle": "x", "slot": 3, "group": 4}
+    rows = docs(spark, ["a b c d e f", "g h i j k l", "a b c d e f"]).withColumns({name: F.lit(value) for name, value in own.items()})
+    for kept in (simhash.keep_one_per_group(rows), mixing.mixed_documents(rows, [5, 2, 1], total=1.5, most=2)):
+        assert kept.columns == rows.columns
+        assert {tuple(r[name] for name in own) for r in kept.collect()} == {tuple(own.values())}
+
+
+def test_mix_is_written_in_its_order(spark):
+    texts = [("a", "x " * 50)] * 300 + [("b", "y " * 50)] * 300
+    rows = spark.createDataFrame([(i, t, s, 100) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    order = [r.source for r in mixing.mixed_documents(rows, [1, 1], total=1.0, most=2, block_words=100).collect()]
+    assert len(order) == 600 and all(30 <= order[i:i + 100].count("a") <= 70 for i in range(0, 600, 100))
