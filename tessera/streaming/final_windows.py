@@ -50,17 +50,12 @@ def final_windows(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     lines = spark.readStream.schema(LINE_SCHEMA).parquet(source_dir)
     query = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
-    return read_batches(spark, final_dir, FINAL_SCHEMA)
+    return sinks.read_batches(spark, final_dir, FINAL_SCHEMA)
 
 
 def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """Events that came too late to count."""
-    return read_batches(spark, os.path.join(out_dir, "late"), EVENT_SCHEMA)
-
-
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    paths = [os.path.join(folder, f"batch={i}") for i in sinks.list_batches(spark, folder)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return sinks.read_batches(spark, os.path.join(out_dir, "late"), EVENT_SCHEMA)
 
 
 def final_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
