@@ -65,21 +65,21 @@ def transition_steps(trail: Column, exit_label: str = "(exit)") -> Column:
     return F.arrays_zip(trail.alias("from_path"), nxt.alias("into_path"))
 
 
-def co_member_pairs(members: DataFrame, group: str, member: str, heavy_size: int = 2000,
-                    salts: int = 16) -> DataFrame:
-    """Ordered pairs of distinct members sharing a group, one row per (group, a, b).
-
-    ``members`` must hold distinct (group, member) rows.  Groups larger than ``heavy_size``
-    would put a quadratic number of pairs into one join task, so their members are spread over
-    ``salts`` sub-groups on one side and the other side is replicated across those sub-groups;
-    every pair is still produced exactly once.
+def co_member_pairs(members: DataFrame, group: str, member: str, *values: str, block_size: int = 1000) -> DataFrame:
+    """Every two distinct members of a group once, as ``<member>_a`` < ``<member>_b``, with their ``values``.
+
+    ``members`` must hold distinct (group, member) rows; a null group or member has no pairs.  A group of n members is
+    cut into about n / ``block_size`` blocks, and each task pairs one block with another, so
+    it makes at most about ``block_size`` squared pairs, however large the group is.
     """
-    sized = members.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(group)))
-    heavy = F.col("_size") > heavy_size
-    left = sized.select(group, F.col(member).alias("_a"),
-                        F.when(heavy, F.pmod(F.xxhash64(F.col(member)), F.lit(salts))).otherwise(F.lit(0)).alias("_salt"))
-    right = sized.select(group, F.col(member).alias("_b"),
-                         F.explode(F.when(heavy, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-                         .alias("_salt"))
-    return (left.join(right, [group, "_salt"]).filter(F.col("_a") != F.col("_b"))
-            .select(group, F.col("_a").alias(f"{member}_a"), F.col("_b").alias(f"{member}_b")))
+    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    dealt = members.join(sizes, group).select(group, member, *values, own.alias("_own"), others.alias("_other"))
+
+    def side(end: str, row: str, column: str) -> DataFrame:
+        return dealt.select(group, F.col(row).alias("_row"), F.col(column).alias("_column"),
+                            *[F.col(c).alias(f"{c}_{end}") for c in (member, *values)])
+
+    pairs = side("a", "_own", "_other").join(side("b", "_other", "_own"), [group, "_row", "_column"])
+    return pairs.filter(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_row", "_column")

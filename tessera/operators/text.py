@@ -51,8 +51,7 @@ def jaccard_join(sets: DataFrame, doc: str, term: str, threshold: float) -> Data
         "_size", F.count(F.lit(1)).over(Window.partitionBy(doc)))
     prefix = ranked.filter(F.col("_pos") <= F.col("_size") - F.ceil(F.col("_size") * threshold - 1e-9) + 1)
     cand = eventlog.co_member_pairs(prefix.select(term, doc).distinct(), term, doc)
-    cand = (cand.filter(F.col(f"{doc}_a") < F.col(f"{doc}_b"))
-            .select(F.col(f"{doc}_a").alias("doc_a"), F.col(f"{doc}_b").alias("doc_b")).distinct())
+    cand = cand.select(F.col(f"{doc}_a").alias("doc_a"), F.col(f"{doc}_b").alias("doc_b")).distinct()
     sizes = ranked.select(doc, "_size").distinct()
     cand = (cand.join(sizes.select(F.col(doc).alias("doc_a"), F.col("_size").alias("_sa")), "doc_a")
             .join(sizes.select(F.col(doc).alias("doc_b"), F.col("_size").alias("_sb")), "doc_b")
@@ -76,8 +75,7 @@ def minhash_candidates(sets: DataFrame, doc: str, term: str, bands: int, rows: i
     members = keyed.select(F.concat_ws(":", F.col("_band").cast("string"), F.col("_bucket").cast("string")).alias("_g"),
                            doc).distinct()
     pairs = eventlog.co_member_pairs(members, "_g", doc)
-    return (pairs.filter(F.col(f"{doc}_a") < F.col(f"{doc}_b"))
-            .select(F.col(f"{doc}_a").alias("doc_a"), F.col(f"{doc}_b").alias("doc_b")).distinct())
+    return pairs.select(F.col(f"{doc}_a").alias("doc_a"), F.col(f"{doc}_b").alias("doc_b")).distinct()
 
 
 def count_min_heavy(items: DataFrame, key: str, eps: float, delta: float, threshold_share: float,

@@ -38,12 +38,14 @@ def test_sessionize_matches_sequential_scan(spark):
     assert got == expected
 
 
-def test_co_member_pairs_salts_heavy_groups(spark):
+def test_co_member_pairs_cuts_groups_into_blocks(spark):
     members = [("g1", f"m{i}") for i in range(60)] + [("g2", "x"), ("g2", "y"), ("g3", "z")]
-    df = spark.createDataFrame(members, "grp string, member string")
-    got = sorted(tuple(r) for r in eventlog.co_member_pairs(df, "grp", "member", heavy_size=10, salts=4).collect())
-    expected = sorted((g, a, b) for g, ms in itertools.groupby(members, key=lambda r: r[0])
-                      for (ga, a), (gb, b) in itertools.permutations(list(ms), 2))
+    df = spark.createDataFrame([(*row, i) for i, row in enumerate(members)] + [(None, "x", 0), (None, "y", 0), ("g2", None, 0)],
+                               "grp string, member string, n int")
+    number = {row: i for i, row in enumerate(members)}
+    got = sorted(tuple(r) for r in eventlog.co_member_pairs(df, "grp", "member", "n", block_size=7).collect())
+    expected = sorted((g, a, number[g, a], b, number[g, b]) for g, ms in itertools.groupby(members, key=lambda r: r[0])
+                      for (_, a), (_, b) in itertools.combinations(sorted(ms), 2))
     assert got == expected
 
 
