@@ -222,6 +222,19 @@ def roster_churn(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("n_next") - F.col("stayed")).cast("bigint").alias("arrived"))
 
 
+def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who stayed, left and arrived between a team's consecutive seasons, as sorted lists, and how alike both rosters are.
+
+    ``likeness`` is the share of players of either season who were there in both.  A roster is one short list.
+    """
+    lists = rosters(_batting(spark, data_dir)).groupBy("team_id", "year_id").agg(F.array_sort(F.collect_list("player_id")).alias("_old"))
+    following = lists.select("team_id", (F.col("year_id") - 1).alias("year_id"), F.col("_old").alias("_new"))
+    stayed, either = F.array_intersect("_old", "_new"), F.array_union("_old", "_new")
+    return lists.join(following, ["team_id", "year_id"]).select(
+        "team_id", "year_id", stayed.alias("stayed"), F.array_except("_old", "_new").alias("left"),
+        F.array_except("_new", "_old").alias("arrived"), (F.size(stayed) / F.size(either)).alias("likeness"))
+
+
 def teammate_pair_rows(batting: DataFrame) -> DataFrame:
     """Unordered teammate pairs per roster; a roster holds a bounded number of players."""
     r = rosters(batting)

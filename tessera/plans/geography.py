@@ -127,6 +127,14 @@ def sighting_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return tile_pyramid(located(spark, data_dir), 2, 10).select(F.col("zoom").cast("int"), "quadkey", "n_sightings")
 
 
+def sighting_tile_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings per tile at every zoom, ready to draw: each tile's edges in degrees and its sightings per square kilometre."""
+    edges = geo.tile_bounds(F.col("quadkey"))
+    height = F.sin(F.radians("north")) - F.sin(F.radians("south"))
+    surface = F.radians(F.col("east") - F.col("west")) * height * (geo.EARTH_RADIUS_M / 1000) ** 2
+    return sighting_tile_pyramid(spark, data_dir).withColumns(edges).withColumn("per_km2", F.col("n_sightings") / surface)
+
+
 def adaptive_sighting_tiles(spark: SparkSession, data_dir: str, capacity: int = 500, min_zoom: int = 2,
                             max_zoom: int = 12) -> DataFrame:
     """Keep a tile when its parent is over capacity (or it is at the top) and it fits (or is at the
