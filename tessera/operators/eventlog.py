@@ -72,6 +72,7 @@ def co_member_pairs(members: DataFrame, group: str, member: str, *values: str, b
     cut into about n / ``block_size`` blocks, and each task pairs one block with another, so
     it makes at most about ``block_size`` squared pairs, however large the group is.
     """
+    members = members.dropna(subset=[group, member])
     sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
     others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
