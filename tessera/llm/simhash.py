@@ -73,13 +73,14 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     """All pairs (a, b) of distinct fingerprints ``fp`` that differ in one or two bits.
 
     Pairs that differ in a left-out bit meet there once, from its 0 side to its 1 side; pairs that
-    agree in a half meet at the variant with nothing left out.
+    agree in a half meet at the variant with nothing left out.  The join is a shuffle in any case:
+    the variants are many times larger than the fingerprints, from which Spark estimates their size.
     """
     variants = _variants(prints)
     a = variants.filter(~F.coalesce("side", F.lit(False))).select(F.col("fp").alias("a"), "key", F.col("side").alias("side_a"))
     b = variants.filter(F.coalesce("side", F.lit(True))).select(F.col("fp").alias("b"), "key")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE
-    return (a.join(b, "key").filter(near & (F.col("side_a").isNotNull() | (F.col("a") < F.col("b"))))
+    return (a.join(b.hint("merge"), "key").filter(near & (F.col("side_a").isNotNull() | (F.col("a") < F.col("b"))))
             .select("a", "b").distinct())
 
 
