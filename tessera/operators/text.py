@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,30 +39,51 @@ def set_overlaps(pairs: DataFrame, sets: DataFrame, doc: str, term: str) -> Data
             .drop("_sa", "_sb"))
 
 
+SIGNATURE = [f"_s{i}" for i in range(16)]
+
+
+def parity_signatures(sets: DataFrame, doc: str, term: str) -> DataFrame:
+    """(doc, _size, _s0 ...): each set's size and 1,024 bits, each telling whether an odd number of its terms falls on it.
+
+    A term that only one of two sets holds turns one bit, so two signatures never differ in more bits than the sets do in terms.
+    """
+    placed = sets.select(doc, F.pmod(F.xxhash64(term), F.lit(64 * len(SIGNATURE))).cast("int").alias("_bit"))
+    words = [F.expr(f"bit_xor(if(_bit div 64 = {i}, shiftleft(1L, _bit % 64), 0L))").alias(name) for i, name in enumerate(SIGNATURE)]
+    return placed.groupBy(doc).agg(F.count(F.lit(1)).alias("_size"), *words)
+
+
+def may_reach(threshold: float) -> Column:
+    """Whether the signatures of a pair (columns ending in _a and _b) leave room for a Jaccard similarity of ``threshold``."""
+    differing = reduce(Column.__add__, [F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in SIGNATURE])
+    sizes = F.least("_size_a", "_size_b") >= F.greatest("_size_a", "_size_b") * threshold - 1e-9
+    return sizes & (differing <= (F.col("_size_a") + F.col("_size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-9)
+
+
 def jaccard_join(sets: DataFrame, doc: str, term: str, threshold: float) -> DataFrame:
     """All document pairs with exact Jaccard >= ``threshold`` (prefix filtering).
 
     Terms are ordered rarest first; two sets reaching the threshold must share a term among the
     first ``|A| - ceil(t |A|) + 1`` of each, so candidates come only from an inverted index on
-    those rare prefix terms, with size filtering, before exact verification.
+    those rare prefix terms.  Sizes and signatures rule out nearly all others where they meet, before exact verification.
     """
     df = sets.groupBy(term).agg(F.count(F.lit(1)).alias("_df"))
     ranked = sets.join(df, term).withColumn(
         "_pos", F.row_number().over(Window.partitionBy(doc).orderBy("_df", term))).withColumn(
         "_size", F.count(F.lit(1)).over(Window.partitionBy(doc)))
     prefix = ranked.filter(F.col("_pos") <= F.col("_size") - F.ceil(F.col("_size") * threshold - 1e-9) + 1)
-    cand = eventlog.co_member_pairs(prefix.select(term, doc).distinct(), term, doc)
-    cand = cand.select(F.col(f"{doc}_a").alias("doc_a"), F.col(f"{doc}_b").alias("doc_b")).distinct()
-    sizes = ranked.select(doc, "_size").distinct()
-    cand = (cand.join(sizes.select(F.col(doc).alias("doc_a"), F.col("_size").alias("_sa")), "doc_a")
-            .join(sizes.select(F.col(doc).alias("doc_b"), F.col("_size").alias("_sb")), "doc_b")
-            .filter((F.least("_sa", "_sb") >= F.greatest("_sa", "_sb") * threshold - 1e-9))
-            .select("doc_a", "doc_b"))
+    cand = _possible_pairs(prefix.select(term, doc).distinct(), term, sets, doc, term, threshold)
     return set_overlaps(cand, sets, doc, term).filter(F.col("jaccard") >= threshold - 1e-12)
 
 
-def minhash_candidates(sets: DataFrame, doc: str, term: str, bands: int, rows: int, seed: int = 7) -> DataFrame:
-    """Candidate pairs (doc_a < doc_b) sharing at least one MinHash band.
+def _possible_pairs(members: DataFrame, group: str, sets: DataFrame, doc: str, term: str, threshold: float) -> DataFrame:
+    """Distinct pairs (doc_a < doc_b) of documents that share a group and may reach the threshold."""
+    signed = members.join(parity_signatures(sets, doc, term), doc)
+    pairs = eventlog.co_member_pairs(signed, group, doc, "_size", *SIGNATURE).filter(may_reach(threshold))
+    return pairs.select(F.col(f"{doc}_a").alias("doc_a"), F.col(f"{doc}_b").alias("doc_b")).distinct()
+
+
+def minhash_candidates(sets: DataFrame, doc: str, term: str, bands: int, rows: int, threshold: float, seed: int = 7) -> DataFrame:
+    """Candidate pairs (doc_a < doc_b) sharing at least one MinHash band, without those that cannot reach ``threshold``.
 
     Each of ``bands * rows`` seeded hashes keeps its minimum per document (a partial aggregation),
     and each band's ``rows`` minima are hashed into one bucket key.
@@ -74,8 +96,7 @@ def minhash_candidates(sets: DataFrame, doc: str, term: str, bands: int, rows: i
         F.xxhash64(F.array_sort(F.collect_list(F.struct("_i", "_m")))).alias("_bucket"))
     members = keyed.select(F.concat_ws(":", F.col("_band").cast("string"), F.col("_bucket").cast("string")).alias("_g"),
                            doc).distinct()
-    pairs = eventlog.co_member_pairs(members, "_g", doc)
-    return pairs.select(F.col(f"{doc}_a").alias("doc_a"), F.col(f"{doc}_b").alias("doc_b")).distinct()
+    return _possible_pairs(members, "_g", sets, doc, term, threshold)
 
 
 def count_min_heavy(items: DataFrame, key: str, eps: float, delta: float, threshold_share: float,
