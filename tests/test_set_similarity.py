@@ -16,3 +16,9 @@ def test_unlike_sets_are_ruled_out_where_they_meet(spark):
     jaccard = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(sets, 2)}
     possible = {tuple(r) for r in text._possible_pairs(together, "g", rows, "doc", "term", 0.4).collect()}
     assert {p for p, j in jaccard.items() if j >= 0.4} <= possible
+
+
+def test_bands_shared_by_unlike_sets_make_no_candidates(spark):
+    sets = {1: {"same"} | {f"a{i}" for i in range(9)}, 2: {"same"} | {f"b{i}" for i in range(9)}, 3: {"same"} | {f"a{i}" for i in range(8)}}
+    rows = spark.createDataFrame([(d, t) for d, ts in sets.items() for t in ts], "doc long, term string")
+    assert [tuple(r) for r in text.minhash_candidates(rows, "doc", "term", 200, 1, 0.5).collect()] == [(1, 3)]
