@@ -85,11 +85,12 @@ def _possible_pairs(members: DataFrame, group: str, sets: DataFrame, doc: str, t
 def minhash_candidates(sets: DataFrame, doc: str, term: str, bands: int, rows: int, threshold: float, seed: int = 7) -> DataFrame:
     """Candidate pairs (doc_a < doc_b) sharing at least one MinHash band, without those that cannot reach ``threshold``.
 
-    Each of ``bands * rows`` seeded hashes keeps its minimum per document (a partial aggregation),
-    and each band's ``rows`` minima are hashed into one bucket key.
+    Each of ``bands * rows`` seeded hashes keeps its minimum per document, and each band's ``rows``
+    minima are hashed into one bucket key.  The terms of a document are brought together first, so
+    that terms are shuffled once and their many hashes never.
     """
     m = bands * rows
-    h = sets.select(doc, F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("_i"), term).select(
+    h = sets.repartition(doc).select(doc, F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("_i"), term).select(
         doc, "_i", F.xxhash64(F.col(term), F.col("_i"), F.lit(seed)).alias("_h"))
     mins = h.groupBy(doc, "_i").agg(F.min("_h").alias("_m"))
     keyed = mins.withColumn("_band", F.floor(F.col("_i") / rows)).groupBy(doc, "_band").agg(

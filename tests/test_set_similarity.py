@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 from tessera.operators import text
 
@@ -22,3 +23,11 @@ def test_bands_shared_by_unlike_sets_make_no_candidates(spark):
     sets = {1: {"same"} | {f"a{i}" for i in range(9)}, 2: {"same"} | {f"b{i}" for i in range(9)}, 3: {"same"} | {f"a{i}" for i in range(8)}}
     rows = spark.createDataFrame([(d, t) for d, ts in sets.items() for t in ts], "doc long, term string")
     assert [tuple(r) for r in text.minhash_candidates(rows, "doc", "term", 200, 1, 0.5).collect()] == [(1, 3)]
+
+
+def test_minhash_shuffles_terms_but_not_their_hashes(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (2, "a")], "doc long, term string")
+    text.minhash_candidates(rows, "doc", "term", 30, 4, 0.5).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(doc#" in plan
+    assert not re.search(r"hashpartitioning\([^)]*_(i|band)#", plan)
