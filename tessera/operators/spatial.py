@@ -99,13 +99,14 @@ def nearest_in_time(points: DataFrame, events: DataFrame, point_id: str, at: str
 
     Ties go to the smaller gap in time, then to the columns ``ties``; ``allowed`` says which pairs count.
     Times are cut into slots as long as the limit, so only events of three slots meet a point.  The radius starts
-    at about the distance between neighbouring sites and grows, for points still without an event, until it spans the globe.
+    well below the distance between sites spread over the globe, since most lie closer together, and doubles for points still
+    without an event until it spans the globe.  So a point meets few events beyond its closest one, however many there are.
     """
     slot = lambda c: F.floor(F.unix_timestamp(F.col(c).cast("timestamp")) / within_s)
     placed = events.filter(F.col(s_lng).isNotNull() & F.col(s_lat).isNotNull()).withColumn("_slot", slot(event_at))
     left = points.filter(F.col(lng).isNotNull() & F.col(lat).isNotNull())
     longest = math.pi * EARTH_RADIUS_M
-    radius = longest / math.sqrt(1 + events.select(F.approx_count_distinct(F.struct(s_lng, s_lat))).first()[0])
+    radius = longest / 16 / math.sqrt(1 + events.select(F.approx_count_distinct(F.struct(s_lng, s_lat))).first()[0])
     gap = F.abs(F.unix_micros(F.col(at).cast("timestamp")) - F.unix_micros(F.col(event_at).cast("timestamp")))
     found = []
     while True:
@@ -117,7 +118,7 @@ def nearest_in_time(points: DataFrame, events: DataFrame, point_id: str, at: str
         left = left.join(found[-1], point_id, "left_anti")
         if radius >= longest or left.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        radius *= 4
+        radius *= 2
 
 
 def getis_ord(cells: DataFrame, x: str = "n", cx: str = "cx", cy: str = "cy") -> DataFrame:

@@ -6,7 +6,9 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators import spatial
 from tessera.plans import weather, weblogs
 from tessera.streaming import final_windows
 
@@ -123,3 +125,19 @@ def test_phrases_that_lead_to_the_checkout(spark, root):
                     bought[step[4]].add(visit)
     got = {r.phrase: tuple(r)[1:] for r in weblogs.search_phrase_conversions(spark, f"{root}/sf0.001").collect()}
     assert got == {p: (len(v), len(bought[p]), len(bought[p]) / len(v)) for p, v in carried.items()} and got
+
+
+def test_closest_event_search_meets_few_events_of_a_dense_region(spark, monkeypatch):
+    met, join = [], spatial.distance_join
+
+    def counted(*args, **kwargs):
+        pairs = join(*args, **kwargs)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spatial, "distance_join", counted)
+    sites = spark.range(400).select("id", (F.col("id") % 20 / 2).alias("lng"), (F.floor(F.col("id") / 20) / 2).alias("lat"),
+                                    F.lit("2026-03-01 00:10:00").cast("timestamp_ntz").alias("at"))
+    events = sites.toDF("other", "s_lng", "s_lat", "s_at")
+    assert spatial.nearest_in_time(sites, events, "id", "at", "s_at", 3600, ["other"], F.col("id") != F.col("other")).count() == 400
+    assert sum(met) < 400 * 20
