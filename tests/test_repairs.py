@@ -77,6 +77,26 @@ def test_clusters_go_on_until_no_row_changes(spark):
     assert (((x[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == own).all()
 
 
+def test_one_pass_moves_the_centres_of_all_starts(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(600, 3))
+    starts = [x[:4], x[10:15]]
+    read = spark.sparkContext.accumulator(0)
+
+    def rows(block):
+        read.add(1)
+        return np.column_stack([block, np.ones(len(block)), (block**2).sum(axis=1)])
+
+    blocks = spark.sparkContext.parallelize([x[:100], x[100:350], x[350:]], 2).map(rows)
+    fits = models.moved_centres(blocks, starts, 3)
+    assert read.value == 3 * 3
+    for (cost, centres), plain in zip(fits, starts):
+        for _ in range(3):
+            distances = ((x[:, None] - plain) ** 2).sum(axis=2)
+            plain = np.array([x[distances.argmin(axis=1) == c].mean(axis=0) for c in range(len(plain))])
+        assert np.allclose(centres, plain) and np.isclose(cost, distances.min(axis=1).sum())
+
+
 def test_words_are_found_before_they_are_lower_cased(spark):
     assert _one(spark, "İstanbul, Rio", mentions.letter_words) == ["i̇stanbul", "rio"]
 
