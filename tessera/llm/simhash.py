@@ -91,16 +91,19 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str =
     smallest fingerprint of the group) and ``component_id`` (its smallest id, null if it has none).
     Texts with equal fingerprints are always in one group, so copies cost no comparison; texts
     without words share fingerprint 0.  An empty table gives an empty result.
+
+    All joins are shuffles: each side holds a row per fingerprint or group, so broadcasts of them
+    would fill the driver's memory as the table grows.
     """
     spark = docs.sparkSession
     prints = stored(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                 fingerprint(F.col(text_col), shingle).alias("fp")), spark, "simhash")
     classes = stored(prints.groupBy("fp").agg(F.min("id").alias("id")), spark, "simhash-classes")
     groups = (connected_components(classes.select("fp"), fingerprint_links(classes), "fp")
-              .withColumnRenamed("component", "group").join(classes, "fp"))
+              .withColumnRenamed("component", "group").join(classes.hint("merge"), "fp"))
     smallest = groups.groupBy("group").agg(F.min("id").alias("component_id"))
-    named = groups.select("fp", "group").join(smallest, "group")
-    return prints.withColumnRenamed("id", id_col).join(named, "fp").select(id_col, "text_hash", "fp", "group", "component_id")
+    named = groups.select("fp", "group").join(smallest.hint("merge"), "group")
+    return prints.withColumnRenamed("id", id_col).join(named.hint("merge"), "fp").select(id_col, "text_hash", "fp", "group", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", shingle: int = 3) -> DataFrame:
@@ -114,4 +117,4 @@ def keep_one_per_group(docs: DataFrame, text_col: str = "text", id_col: str = "d
     keys = unused(docs, "_id", "_text")
     kept = groups.groupBy("group").agg(first.alias("_first")).select(F.xxhash64("_first._of").alias(keys[0]), F.col("_first._text").alias(keys[1]))
     rows = docs.withColumns(dict(zip(keys, (F.xxhash64(id_col), F.xxhash64(text_col)))))
-    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    return rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
